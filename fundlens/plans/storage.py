@@ -53,6 +53,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file rather than a folder."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.isFile(hpath))
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file atomically enough for a commit marker (create, no overwrite)."""
     jvm = spark._jvm

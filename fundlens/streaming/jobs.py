@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundlens.functions import derived_tier
 from fundlens.operators.reports import balance_of, campaign_outflows
-from fundlens.plans.storage import path_exists
+from fundlens.plans.storage import is_file, path_exists
 from fundlens.schema import LENGTH_LIMITS, SCHEMAS, Tables
 
 PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -40,6 +40,12 @@ def read_stream(
 ) -> DataFrame:
     """A table's Parquet file or folder as a stream with its declared schema, oldest files first."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("latestFirst", "false")
+    if is_file(spark, location):
+        # A file stream watches a folder: watch the file's folder for files
+        # of that name only.
+        folder, name = location.rstrip("/").rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+        location = folder
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(location)
