@@ -12,10 +12,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.functions import derived_tier, key_text, owner_count
-from fundlens.operators.common import one_row
 from pyspark.sql.types import DecimalType, LongType, StringType, TimestampNTZType
 
+from fundlens.functions import derived_tier, key_text, owner_count
+from fundlens.operators.common import one_row
 from fundlens.schema import (
     DONOR_TIERS,
     KEYS,
@@ -292,3 +292,63 @@ def coerced_rows(batch: DataFrame, table: str) -> DataFrame:
     return checked.filter(F.col("_fail_rule").isNull()).select(
         "seq", *SCHEMAS[table].fieldNames()
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# The audits restated in plain SQL over the tables registered under their own
+# names, built from the same key, reference and limit declarations.
+
+
+def _key_text_sql(key: tuple[str, ...]) -> str:
+    return " || '|' || ".join(f"CAST({c} AS VARCHAR)" for c in key)
+
+
+def _primary_key_sql() -> str:
+    parts = []
+    for table, key in KEYS.items():
+        cols = ", ".join(key)
+        some_null = " OR ".join(f"{c} IS NULL" for c in key)
+        parts.append(
+            f"SELECT '{table}' AS table_name, 'duplicate_key' AS rule, "
+            f"{_key_text_sql(key)} AS row_key, COUNT(*) AS copies FROM {table} "
+            f"WHERE NOT ({some_null}) GROUP BY {cols} HAVING COUNT(*) > 1"
+        )
+        parts.append(
+            f"SELECT '{table}', 'null_key', CAST(NULL AS VARCHAR), COUNT(*) FROM {table} "
+            f"WHERE {some_null} HAVING COUNT(*) > 0"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _foreign_key_sql() -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{r.table}' AS table_name, '{r.column}' AS column_name, "
+        f"c.{r.column} AS missing_id, COUNT(*) AS rows FROM {r.table} c "
+        f"WHERE c.{r.column} IS NOT NULL AND NOT EXISTS "
+        f"(SELECT 1 FROM {r.parent} p WHERE p.{r.key} = c.{r.column}) GROUP BY c.{r.column}"
+        for r in REFERENCES
+    )
+
+
+PRIMARY_KEY_VIOLATIONS_SQL = _primary_key_sql()
+
+FOREIGN_KEY_VIOLATIONS_SQL = _foreign_key_sql()
+
+DONOR_TIER_VIOLATIONS_SQL = f"""
+SELECT donor_id, tier FROM donors
+WHERE tier IS NOT NULL AND tier NOT IN ({", ".join(f"'{x}'" for x in DONOR_TIERS)})
+"""
+
+EXPENSE_OWNER_VIOLATIONS_SQL = """
+SELECT expense_id, location, campaign_id, employee_id, owners
+FROM (SELECT *, CAST((location IS NOT NULL)::INT + (campaign_id IS NOT NULL)::INT
+                     + (employee_id IS NOT NULL)::INT AS INTEGER) AS owners
+      FROM incurs)
+WHERE owners <> 1
+"""
+
+DERIVE_VOLUNTEER_TIER_SQL = """
+SELECT volunteer_id, num_participated_in,
+       CASE WHEN num_participated_in >= 3 THEN 'Experienced' ELSE 'Beginner' END AS tier
+FROM volunteers
+"""

@@ -209,6 +209,31 @@ def campaign_state(t: Tables, ids=None) -> DataFrame:
     )
 
 
+
+CAMPAIGN_STATE_SQL = """
+SELECT c.*,
+       COALESCE(r.volunteers, []) AS volunteers,
+       COALESCE(e.events, []) AS events
+FROM campaigns c
+LEFT JOIN (
+    SELECT p.campaign_id,
+           LIST(STRUCT_PACK(volunteer_id := p.volunteer_id, name := v.name,
+                            contact_info := v.contact_info) ORDER BY p.volunteer_id) AS volunteers
+    FROM (SELECT DISTINCT campaign_id, volunteer_id FROM participates_in) p
+    JOIN volunteers v ON v.volunteer_id = p.volunteer_id
+    GROUP BY p.campaign_id
+) r ON r.campaign_id = c.campaign_id
+LEFT JOIN (
+    SELECT h.campaign_id,
+           LIST(STRUCT_PACK(event_id := h.event_id, name := g.name, location := g.location,
+                            event_time := g.event_time) ORDER BY h.event_id) AS events
+    FROM (SELECT DISTINCT campaign_id, event_id FROM holds) h
+    JOIN gatherings g ON g.event_id = h.event_id
+    GROUP BY h.campaign_id
+) e ON e.campaign_id = c.campaign_id
+WHERE c.campaign_id IS NOT NULL
+"""
+
 def volunteer_history(t: Tables, ids=None) -> DataFrame:
     """Campaigns each requested volunteer took part in, both sides existing."""
     return _history(select_ids(t.volunteers, "volunteer_id", ids), t)

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from fundlens.functions import owner_count
 from fundlens.operators.integrity import (
+    DONOR_TIER_VIOLATIONS_SQL,
+    EXPENSE_OWNER_VIOLATIONS_SQL,
+    FOREIGN_KEY_VIOLATIONS_SQL,
+    PRIMARY_KEY_VIOLATIONS_SQL,
     any_null,
     bad_tier,
     donor_tier_violations,
@@ -64,6 +68,33 @@ def integrity_audit(t: Tables) -> DataFrame:
     )
 
 
+def _integrity_audit_sql() -> str:
+    lengths = []
+    for table in TABLE_NAMES:
+        limits = limits_of(table)
+        if limits:
+            over = " OR ".join(f"length({c}) > {n}" for c, n in limits.items())
+            lengths.append(
+                f"SELECT '{table}', 'length', COUNT(*) FROM {table} WHERE {over} HAVING COUNT(*) > 0"
+            )
+    return "\nUNION ALL\n".join(
+        [
+            f"SELECT table_name, rule, COUNT(*) AS violations "
+            f"FROM ({PRIMARY_KEY_VIOLATIONS_SQL}) GROUP BY table_name, rule",
+            f"SELECT table_name, 'foreign_key', SUM(rows) "
+            f"FROM ({FOREIGN_KEY_VIOLATIONS_SQL}) GROUP BY table_name",
+            f"SELECT 'donors', 'tier', COUNT(*) FROM ({DONOR_TIER_VIOLATIONS_SQL}) HAVING COUNT(*) > 0",
+            f"SELECT 'incurs', 'owner', COUNT(*) FROM ({EXPENSE_OWNER_VIOLATIONS_SQL}) "
+            f"HAVING COUNT(*) > 0",
+        ]
+        + lengths
+    )
+
+
+# The audit restated in plain SQL from the per-rule reports' SQL.
+INTEGRITY_AUDIT_SQL = _integrity_audit_sql()
+
+
 @dataclass(frozen=True)
 class Split:
     """Clean rows per table, quarantined rows per table (with rule) and the summary."""
