@@ -57,7 +57,3 @@ def select_names(df: DataFrame, column: str, names=None) -> DataFrame:
 def _as_list(values: Iterable) -> list:
     return [v for v in values if v is not None]
 
-
-def one_row(df: DataFrame) -> DataFrame:
-    """Mark a global one-row aggregate for broadcast; its size is fixed at one row."""
-    return F.broadcast(df)

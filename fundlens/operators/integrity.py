@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, TimestampNTZType
 
 from fundlens.functions import derived_tier, key_text, owner_count
-from fundlens.operators.common import one_row
 from fundlens.schema import (
     DONOR_TIERS,
     KEYS,
@@ -193,11 +192,7 @@ def assign_ids(batch: DataFrame, existing: DataFrame, key: str, start=None) -> D
     if start is not None:
         return batch.withColumn("new_id", F.lit(int(start)).cast("bigint") + F.col("seq"))
     top = existing.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint").alias("_start"))
-    return (
-        batch.crossJoin(one_row(top))
-        .withColumn("new_id", F.col("_start") + F.col("seq"))
-        .drop("_start")
-    )
+    return batch.withColumn("new_id", top.scalar() + F.col("seq"))
 
 
 # A number as text: optional sign, digits with an optional point, optional exponent.

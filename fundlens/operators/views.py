@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions import whole_days
-from fundlens.operators.common import deposits, links, one_row
+from fundlens.operators.common import deposits, links
 from fundlens.schema import Tables
 
 SUM_TYPE = "decimal(25,2)"
@@ -59,12 +59,12 @@ def above_average_campaigns(t: Tables) -> DataFrame:
 
     The mean is never rounded: ``cost * count > sum`` is compared in decimals.
     """
-    stats = t.campaigns.agg(F.sum("cost").alias("cost_sum"), F.count("cost").alias("cost_n"))
+    stats = t.campaigns.agg(
+        F.struct(F.sum("cost").alias("total"), F.count("cost").alias("n")).alias("stats")
+    ).scalar()
     return (
         t.campaigns.select(F.col("name").alias("campaign_name"), "cost")
-        .crossJoin(one_row(stats))
-        .filter(F.col("cost") * F.col("cost_n") > F.col("cost_sum"))
-        .select("campaign_name", "cost")
+        .filter(F.col("cost") * stats["n"] > stats["total"])
     )
 
 
@@ -113,15 +113,16 @@ def top_donors(t: Tables) -> DataFrame:
     """
     totals = donor_totals(t)
     stats = totals.agg(
-        F.max("total").alias("m"),
-        F.count(F.lit(1)).alias("a"),
-        F.count("total").alias("b"),
-    )
-    keep = (F.col("a") == 0) | ((F.col("a") == F.col("b")) & (F.col("total") >= F.col("m")))
+        F.struct(
+            F.max("total").alias("m"),
+            F.count(F.lit(1)).alias("a"),
+            F.count("total").alias("b"),
+        ).alias("stats")
+    ).scalar()
+    keep = (stats["a"] == 0) | ((stats["a"] == stats["b"]) & (F.col("total") >= stats["m"]))
     return (
         t.donors.select("donor_id", "name")
         .join(totals, "donor_id", "left")
-        .crossJoin(one_row(stats))
         .filter(keep)
         .select("name", F.col("total").cast(SUM_TYPE).alias("total_donated"))
     )

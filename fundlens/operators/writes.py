@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions import BEGINNER, day_of
-from fundlens.operators.common import links, one_row
+from fundlens.operators.common import links
 from fundlens.operators.integrity import apply_participation, coerce_batch, union_all
 from fundlens.operators.summaries import event_staffing
 from fundlens.schema import KEYS, SCHEMAS, Tables, referrers_of
@@ -40,9 +40,9 @@ def _first_rule(*checks: tuple[Column, str]) -> Column:
     return expr
 
 
-def _max_key(df: DataFrame, key: str) -> DataFrame:
-    """One row holding the largest key, or 0 for an empty table."""
-    return one_row(df.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint").alias("_start")))
+def _max_key(df: DataFrame, key: str) -> Column:
+    """The largest key, or 0 for an empty table, as a scalar subquery."""
+    return df.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint").alias("_start")).scalar()
 
 
 def _as_id(value: Column) -> Column:
@@ -75,7 +75,7 @@ def _insert(
     all_rules = rules + [(F.col("_type_fail"), "type"), (F.col("_length_fail"), "length")]
     checked = checked.withColumn("_rule", _first_rule(*all_rules))
     if start is None:
-        checked = checked.crossJoin(_max_key(t.get(table), key))
+        checked = checked.withColumn("_start", _max_key(t.get(table), key))
     else:
         checked = checked.withColumn("_start", F.lit(int(start)).cast("bigint"))
     checked = checked.withColumn(
@@ -261,8 +261,8 @@ def setup_campaigns(
                 (F.col("_length_fail") | F.col("_elength_fail"), "length"),
             ),
         )
-        .crossJoin(_max_key(t.campaigns, "campaign_id").withColumnRenamed("_start", "_mc"))
-        .crossJoin(_max_key(t.expenses, "expense_id").withColumnRenamed("_start", "_me"))
+        .withColumn("_mc", _max_key(t.campaigns, "campaign_id"))
+        .withColumn("_me", _max_key(t.expenses, "expense_id"))
     )
     ok = F.col("_rule").isNull()
     checked = checked.withColumn(
@@ -434,12 +434,10 @@ def delete_campaigns(t: Tables, ids) -> WriteResult:
             .agg(F.count(F.lit(1)).alias("rows_removed"))
             .withColumn("table_name", F.lit(name))
         )
-    names = spark.createDataFrame(
-        [(n,) for n in ("campaigns",) + CAMPAIGN_CHILDREN], "table_name string"
-    )
+    names = F.array(*[F.lit(n) for n in ("campaigns",) + CAMPAIGN_CHILDREN])
     flagged = wanted.join(known.withColumn("known", F.lit(True)), "campaign_id", "left")
     outcome = (
-        flagged.crossJoin(F.broadcast(names))
+        flagged.withColumn("table_name", F.explode(names))
         .join(union_all(counts), ["campaign_id", "table_name"], "left")
         .select(
             "campaign_id",

@@ -161,14 +161,14 @@ def quarantine_invalid_rows(t: Tables) -> Split:
             F.count(F.lit(1)).alias("kept"),
             F.count(F.col("rule")).alias("rows_quarantined"),
         )
-        rows_in = df.agg(F.count(F.lit(1)).alias("rows_in"))
+        rows_in = df.agg(F.count(F.lit(1))).scalar()
         summaries.append(
-            rows_in.crossJoin(counts).select(
+            counts.select(
                 F.lit(table).alias("table_name"),
-                F.col("rows_in").cast("bigint"),
+                rows_in.cast("bigint").alias("rows_in"),
                 (F.col("kept") - F.col("rows_quarantined")).cast("bigint").alias("rows_clean"),
                 F.col("rows_quarantined").cast("bigint"),
-                (F.col("rows_in") - F.col("kept")).cast("bigint").alias("copies_dropped"),
+                (rows_in - F.col("kept")).cast("bigint").alias("copies_dropped"),
             )
         )
     return Split(Tables.from_mapping(clean), quarantined, union_all(summaries), t)
@@ -187,20 +187,17 @@ def write_split(split: Split, folder: str) -> DataFrame:
         held_path = os.path.join(folder, "quarantine", f"{name}.parquet")
         df.write.mode("errorifexists").parquet(clean_path)
         split.quarantined[name].write.mode("errorifexists").parquet(held_path)
-        rows_in = split.inputs.get(name).agg(F.count(F.lit(1)).alias("rows_in"))
-        n_clean = spark.read.parquet(clean_path).agg(F.count(F.lit(1)).alias("rows_clean"))
-        n_held = spark.read.parquet(held_path).agg(F.count(F.lit(1)).alias("rows_quarantined"))
+        n_clean = spark.read.parquet(clean_path).agg(F.count(F.lit(1))).scalar()
+        n_held = spark.read.parquet(held_path).agg(F.count(F.lit(1))).scalar()
         parts.append(
-            rows_in.crossJoin(n_clean)
-            .crossJoin(n_held)
+            split.inputs.get(name)
+            .agg(F.count(F.lit(1)).alias("rows_in"))
             .select(
                 F.lit(name).alias("table_name"),
                 "rows_in",
-                "rows_clean",
-                "rows_quarantined",
-                (F.col("rows_in") - F.col("rows_clean") - F.col("rows_quarantined")).alias(
-                    "copies_dropped"
-                ),
+                n_clean.alias("rows_clean"),
+                n_held.alias("rows_quarantined"),
+                (F.col("rows_in") - n_clean - n_held).alias("copies_dropped"),
             )
         )
     return union_all(parts)

@@ -93,13 +93,13 @@ def bulk_load_with_rules(t: Tables, out: str) -> DataFrame:
     volunteers.write.mode("errorifexists").parquet(target("loaded", "volunteers"))
     for name in LOAD_ORDER:
         n_loaded = _count(spark.read.parquet(target("loaded", name)), "rows_loaded")
-        n_bad = _count(spark.read.parquet(target("rejected", name)), "rows_rejected")
+        n_bad = _count(spark.read.parquet(target("rejected", name)), "rows_rejected").scalar()
         summaries.append(
-            n_loaded.crossJoin(n_bad).select(
+            n_loaded.select(
                 F.lit(name).alias("table_name"),
-                (F.col("rows_loaded") + F.col("rows_rejected")).alias("rows_offered"),
+                (F.col("rows_loaded") + n_bad).alias("rows_offered"),
                 "rows_loaded",
-                "rows_rejected",
+                n_bad.alias("rows_rejected"),
             )
         )
     return union_all(summaries)

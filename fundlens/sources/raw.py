@@ -56,13 +56,13 @@ def load_raw_tables(spark: SparkSession, path: str, out: str) -> DataFrame:
         loaded.write.mode("errorifexists").parquet(loaded_path)
         held.write.mode("errorifexists").parquet(held_path)
         n_loaded = spark.read.parquet(loaded_path).agg(F.count(F.lit(1)).alias("rows_loaded"))
-        n_held = spark.read.parquet(held_path).agg(F.count(F.lit(1)).alias("rows_quarantined"))
+        n_held = spark.read.parquet(held_path).agg(F.count(F.lit(1))).scalar()
         summaries.append(
-            n_loaded.crossJoin(n_held).select(
+            n_loaded.select(
                 F.lit(name).alias("table_name"),
-                (F.col("rows_loaded") + F.col("rows_quarantined")).alias("rows_read"),
+                (F.col("rows_loaded") + n_held).alias("rows_read"),
                 "rows_loaded",
-                "rows_quarantined",
+                n_held.alias("rows_quarantined"),
             )
         )
     return union_all(summaries)
