@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundlens.operators.integrity import over_limit_column, union_all
 from fundlens.plans.storage import path_exists
-from fundlens.schema import SCHEMAS, TABLE_NAMES, Tables
+from fundlens.schema import SCHEMAS, TABLE_NAMES, Tables, limits_of
 from fundlens.sources.parquet import read_table, table_path
 
 
@@ -89,3 +89,28 @@ def save_tables_snapshot(t: Tables, folder: str) -> DataFrame:
             for name in TABLE_NAMES
         ]
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# The load and snapshot summaries restated in plain SQL over the tables
+# registered under their own names.
+
+
+def _load_summary_sql() -> str:
+    parts = []
+    for name in TABLE_NAMES:
+        limits = limits_of(name)
+        over = " OR ".join(f"length({c}) > {n}" for c, n in limits.items()) or "FALSE"
+        parts.append(
+            f"SELECT '{name}' AS table_name, COUNT(*) AS rows_read, "
+            f"COUNT(*) FILTER (WHERE NOT COALESCE({over}, FALSE)) AS rows_loaded, "
+            f"COUNT(*) FILTER (WHERE COALESCE({over}, FALSE)) AS rows_quarantined FROM {name}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+LOAD_RAW_TABLES_SQL = _load_summary_sql()
+
+SAVE_TABLES_SNAPSHOT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS rows_written FROM {name}" for name in TABLE_NAMES
+)

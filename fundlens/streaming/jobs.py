@@ -272,3 +272,37 @@ def current_participation(spark: SparkSession, t: Tables, folder: str) -> DataFr
         )
         .withColumn("tier", derived_tier(F.col("num_participated_in")))
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# What each stream leaves once it has read the whole table, in plain SQL over
+# the tables registered under their own names.
+
+DEPOSIT_DECISIONS_SQL = """
+SELECT deposit_id, rule IS NULL AS accepted, rule
+FROM (
+    SELECT f.deposit_id,
+           CASE WHEN f.campaign_id IS NOT NULL
+                  AND NOT EXISTS (SELECT 1 FROM campaigns c WHERE c.campaign_id = f.campaign_id)
+                THEN 'campaign_fk'
+                WHEN f.donor_id IS NOT NULL
+                  AND NOT EXISTS (SELECT 1 FROM donors d WHERE d.donor_id = f.donor_id)
+                THEN 'donor_fk'
+                WHEN length(f.payment_method) > 150 THEN 'length' END AS rule
+    FROM (SELECT DISTINCT * FROM funds) f
+)
+"""
+
+PARTICIPATION_COUNTER_SQL = """
+SELECT v.volunteer_id,
+       CAST(v.num_participated_in + COALESCE(d.delta, 0) AS BIGINT) AS num_participated_in,
+       CASE WHEN v.num_participated_in + COALESCE(d.delta, 0) >= 3
+            THEN 'Experienced' ELSE 'Beginner' END AS tier
+FROM volunteers v
+LEFT JOIN (
+    SELECT volunteer_id, COUNT(*) AS delta
+    FROM (SELECT DISTINCT campaign_id, volunteer_id FROM participates_in) p
+    WHERE EXISTS (SELECT 1 FROM campaigns c WHERE c.campaign_id = p.campaign_id)
+    GROUP BY volunteer_id
+) d ON d.volunteer_id = v.volunteer_id
+"""
