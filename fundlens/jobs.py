@@ -331,3 +331,13 @@ def stream_participation_counter(
     t = load_tables(spark, path)
     streams.stream_participation_counter(spark, table_path(path, "participates_in"), t, folder)
     return streams.current_participation(spark, t, folder)
+
+
+def monthly_campaign_inflows(spark: SparkSession, path: str) -> DataFrame:
+    """Deposits per campaign and month with each campaign's running total."""
+    return summaries.monthly_campaign_inflows(load_tables(spark, path))
+
+
+def lapsed_donors(spark: SparkSession, path: str, as_of=None, months: int = 12) -> DataFrame:
+    """Donors whose latest deposit is older than ``months`` before as_of."""
+    return summaries.lapsed_donors(load_tables(spark, path), report_date(spark, as_of), months)

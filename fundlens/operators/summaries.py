@@ -7,7 +7,7 @@ each other and a hot key is reduced by partial aggregation before a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions import day_of, derived_tier, whole_days
@@ -291,3 +291,83 @@ def donor_sketches(t: Tables, lg_config_k: int = 14) -> DataFrame:
         .groupBy("campaign_id")
         .agg(F.hll_sketch_agg("donor_id", lg_config_k).alias("sketch"))
     )
+
+
+def monthly_campaign_inflows(t: Tables) -> DataFrame:
+    """Deposits per campaign id and calendar month, with the campaign's running total.
+
+    Deposits without a date are left out; the NULL campaign is its own group.
+    The running total is a window over the monthly rows of one campaign, a few
+    hundred rows at most, after the deposits have been aggregated.
+    """
+    monthly = (
+        deposits(t)
+        .filter(F.col("deposit_date").isNotNull())
+        .groupBy("campaign_id", F.trunc(F.col("deposit_date").cast("date"), "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("deposits"), F.sum("amount").alias("inflow"))
+    )
+    running = (
+        Window.partitionBy("campaign_id")
+        .orderBy("month")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return monthly.select(
+        "campaign_id",
+        "month",
+        "deposits",
+        F.col("inflow").cast("decimal(25,2)").alias("inflow"),
+        F.sum("inflow").over(running).cast("decimal(25,2)").alias("running_inflow"),
+    )
+
+
+MONTHLY_CAMPAIGN_INFLOWS_SQL = """
+WITH monthly AS (
+    SELECT campaign_id, CAST(date_trunc('month', deposit_date) AS DATE) AS month,
+           COUNT(*) AS deposits, SUM(amount) AS inflow
+    FROM (SELECT DISTINCT * FROM funds)
+    WHERE deposit_date IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT campaign_id, month, deposits, CAST(inflow AS DECIMAL(25,2)) AS inflow,
+       CAST(SUM(inflow) OVER (PARTITION BY campaign_id ORDER BY month
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            AS DECIMAL(25,2)) AS running_inflow
+FROM monthly
+"""
+
+
+def lapsed_donors(t: Tables, as_of, months: int = 12) -> DataFrame:
+    """Donors who gave before but not in the ``months`` before the day of as_of.
+
+    A donor is lapsed when its latest dated deposit falls before the cutoff,
+    the day of as_of moved back ``months`` calendar months. Donors who never
+    gave, and deposits without a date, do not count.
+    """
+    cutoff = F.add_months(day_of(as_of).cast("date"), -int(months)).cast("timestamp_ntz")
+    last = (
+        deposits(t)
+        .filter(F.col("donor_id").isNotNull() & F.col("deposit_date").isNotNull())
+        .groupBy("donor_id")
+        .agg(F.max("deposit_date").alias("last_deposit"), F.sum("amount").alias("total"))
+        .filter(F.col("last_deposit") < cutoff)
+    )
+    return t.donors.select("donor_id", "name", "tier").join(last, "donor_id").select(
+        "donor_id",
+        "name",
+        "tier",
+        "last_deposit",
+        F.col("total").cast("decimal(25,2)").alias("total"),
+    )
+
+
+LAPSED_DONORS_SQL = """
+SELECT d.donor_id, d.name, d.tier, l.last_deposit, CAST(l.total AS DECIMAL(25,2)) AS total
+FROM donors d
+JOIN (
+    SELECT donor_id, MAX(deposit_date) AS last_deposit, SUM(amount) AS total
+    FROM (SELECT DISTINCT * FROM funds)
+    WHERE donor_id IS NOT NULL AND deposit_date IS NOT NULL
+    GROUP BY donor_id
+) l ON l.donor_id = d.donor_id
+WHERE l.last_deposit < TIMESTAMP '2025-06-15 00:00:00' - INTERVAL 12 MONTH
+"""

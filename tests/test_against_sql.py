@@ -49,6 +49,8 @@ CASES = [
     (jobs.event_staffing, summaries.EVENT_STAFFING_SQL),
     (jobs.campaign_status, summaries.CAMPAIGN_STATUS_SQL),
     (jobs.volunteer_activity, summaries.VOLUNTEER_ACTIVITY_SQL),
+    (jobs.monthly_campaign_inflows, summaries.MONTHLY_CAMPAIGN_INFLOWS_SQL),
+    (jobs.lapsed_donors, summaries.LAPSED_DONORS_SQL),
     (jobs.primary_key_violations, integrity.PRIMARY_KEY_VIOLATIONS_SQL),
     (jobs.foreign_key_violations, integrity.FOREIGN_KEY_VIOLATIONS_SQL),
     (jobs.donor_tier_violations, integrity.DONOR_TIER_VIOLATIONS_SQL),
