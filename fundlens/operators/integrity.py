@@ -289,7 +289,7 @@ def coerced_rows(batch: DataFrame, table: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results as plain SQL
 # The audits restated in plain SQL over the tables registered under their own
 # names, built from the same key, reference and limit declarations.
 
@@ -325,6 +325,35 @@ def _foreign_key_sql() -> str:
     )
 
 
+def length_violation_sql(table: str) -> str:
+    """SQL condition: some value of the row is over its length limit."""
+    checks = [f"COALESCE(length({c}) > {n}, FALSE)" for c, n in limits_of(table).items()]
+    return " OR ".join(checks) or "FALSE"
+
+
+def reference_violation_sql(table: str, alias: str, suffix: str = "") -> str:
+    """SQL condition: a non-NULL reference names no row of ``<parent><suffix>``."""
+    checks = [
+        f"({alias}.{r.column} IS NOT NULL AND NOT EXISTS "
+        f"(SELECT 1 FROM {r.parent}{suffix} p WHERE p.{r.key} = {alias}.{r.column}))"
+        for r in REFERENCES
+        if r.table == table
+    ]
+    return " OR ".join(checks) or "FALSE"
+
+
+def check_violation_sql(table: str) -> str:
+    """SQL condition: the row breaks its table's check (donor tier, expense owner)."""
+    if table == "donors":
+        return f"COALESCE(tier NOT IN ({', '.join(repr(x) for x in DONOR_TIERS)}), FALSE)"
+    if table == "incurs":
+        return (
+            "((location IS NOT NULL)::INT + (campaign_id IS NOT NULL)::INT"
+            " + (employee_id IS NOT NULL)::INT) <> 1"
+        )
+    return "FALSE"
+
+
 PRIMARY_KEY_VIOLATIONS_SQL = _primary_key_sql()
 
 FOREIGN_KEY_VIOLATIONS_SQL = _foreign_key_sql()

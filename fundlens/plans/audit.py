@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +17,14 @@ from fundlens.operators.integrity import (
     PRIMARY_KEY_VIOLATIONS_SQL,
     any_null,
     bad_tier,
+    check_violation_sql,
     donor_tier_violations,
     expense_owner_violations,
     foreign_key_violations,
+    length_violation_sql,
     over_limit_column,
     primary_key_violations,
+    reference_violation_sql,
     union_all,
 )
 from fundlens.schema import KEYS, REFERENCES, TABLE_NAMES, Tables, limits_of
@@ -103,6 +107,7 @@ class Split:
     quarantined: dict[str, DataFrame]
     summary: DataFrame
     inputs: Tables
+    marked: dict[str, DataFrame]
 
 
 def quarantine_invalid_rows(t: Tables) -> Split:
@@ -116,7 +121,7 @@ def quarantine_invalid_rows(t: Tables) -> Split:
     parents = {
         ref.parent: t.get(ref.parent).select(F.col(ref.key)).distinct() for ref in REFERENCES
     }
-    clean, quarantined, summaries = {}, {}, []
+    clean, quarantined, summaries, all_marked = {}, {}, [], {}
     for table in TABLE_NAMES:
         df = t.get(table)
         key = KEYS.get(table)
@@ -153,6 +158,7 @@ def quarantine_invalid_rows(t: Tables) -> Split:
             rule = F.when(cond, F.lit(name)) if rule is None else rule.when(cond, F.lit(name))
         marked = deduped.withColumn("rule", rule if rule is not None else F.lit(None).cast("string"))
         cols = df.columns
+        all_marked[table] = marked.select(*cols, "rule")
         clean[table] = marked.filter(F.col("rule").isNull()).select(*cols)
         quarantined[table] = marked.filter(F.col("rule").isNotNull()).select(
             F.lit(table).alias("table_name"), "rule", *cols
@@ -171,22 +177,31 @@ def quarantine_invalid_rows(t: Tables) -> Split:
                 (rows_in - F.col("kept")).cast("bigint").alias("copies_dropped"),
             )
         )
-    return Split(Tables.from_mapping(clean), quarantined, union_all(summaries), t)
+    return Split(Tables.from_mapping(clean), quarantined, union_all(summaries), t, all_marked)
 
 
 def write_split(split: Split, folder: str) -> DataFrame:
     """Write clean tables and quarantined rows under a new folder.
 
-    The summary is counted from the written files (and the input), so the
-    split itself runs once per table.
+    Each table's rule marking runs once: it is persisted (memory, spilling to
+    disk) for the two writes, and the summary is counted from the written
+    files and the input.
     """
     spark = split.summary.sparkSession
     parts = []
     for name, df in split.clean.items():
         clean_path = os.path.join(folder, "clean", f"{name}.parquet")
         held_path = os.path.join(folder, "quarantine", f"{name}.parquet")
-        df.write.mode("errorifexists").parquet(clean_path)
-        split.quarantined[name].write.mode("errorifexists").parquet(held_path)
+        marked = split.marked[name].persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            marked.filter(F.col("rule").isNull()).select(*df.columns).write.mode(
+                "errorifexists"
+            ).parquet(clean_path)
+            marked.filter(F.col("rule").isNotNull()).select(
+                F.lit(name).alias("table_name"), "rule", *df.columns
+            ).write.mode("errorifexists").parquet(held_path)
+        finally:
+            marked.unpersist()
         n_clean = spark.read.parquet(clean_path).agg(F.count(F.lit(1))).scalar()
         n_held = spark.read.parquet(held_path).agg(F.count(F.lit(1))).scalar()
         parts.append(
@@ -201,3 +216,36 @@ def write_split(split: Split, folder: str) -> DataFrame:
             )
         )
     return union_all(parts)
+
+
+def _quarantine_sql() -> str:
+    parts = []
+    for table in TABLE_NAMES:
+        key = KEYS.get(table)
+        if key:
+            cols = ", ".join(key)
+            some_null = " OR ".join(f"d.{c} IS NULL" for c in key)
+            rows = (
+                f"(SELECT d.*, h.holders FROM (SELECT DISTINCT * FROM {table}) d "
+                f"LEFT JOIN (SELECT {cols}, COUNT(*) AS holders FROM (SELECT DISTINCT * FROM {table}) "
+                f"GROUP BY {cols}) h ON " + " AND ".join(f"h.{c} = d.{c}" for c in key) + ")"
+            )
+            key_bad = f"({some_null}) OR COALESCE(d.holders > 1, FALSE)"
+        else:
+            rows = f"(SELECT * FROM {table})"
+            key_bad = "FALSE"
+        bad = (
+            f"({key_bad}) OR ({reference_violation_sql(table, 'd')}) OR ({check_violation_sql(table)}) "
+            f"OR ({length_violation_sql(table)})"
+        )
+        parts.append(
+            f"SELECT '{table}' AS table_name, (SELECT COUNT(*) FROM {table}) AS rows_in, "
+            f"COUNT(*) FILTER (WHERE NOT ({bad})) AS rows_clean, "
+            f"COUNT(*) FILTER (WHERE {bad}) AS rows_quarantined, "
+            f"(SELECT COUNT(*) FROM {table}) - COUNT(*) AS copies_dropped FROM {rows} d"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# The per-table counts of the quarantine split, in plain SQL.
+QUARANTINE_INVALID_ROWS_SQL = _quarantine_sql()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,11 +13,14 @@ from fundlens.operators.integrity import (
     any_null,
     apply_participation,
     bad_tier,
+    check_violation_sql,
+    length_violation_sql,
     over_limit_column,
+    reference_violation_sql,
     union_all,
 )
 from fundlens.plans.storage import path_exists
-from fundlens.schema import KEYS, LOAD_ORDER, REFERENCES, Tables, limits_of
+from fundlens.schema import KEYS, LOAD_ORDER, REFERENCES, SCHEMAS, Tables, limits_of
 
 
 def _count(df: DataFrame, alias: str) -> DataFrame:
@@ -77,6 +81,7 @@ def bulk_load_with_rules(t: Tables, out: str) -> DataFrame:
             post.append((owner_count("location", "campaign_id", "employee_id") != 1, "owner"))
         if post:
             marked = marked.withColumn("_rule", F.coalesce(F.col("_rule"), _first(post)))
+        marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
         good = marked.filter(F.col("_rule").isNull()).select(*cols)
         if name == "volunteers":
             good = good.withColumn("tier", derived_tier(F.col("num_participated_in")))
@@ -86,6 +91,7 @@ def bulk_load_with_rules(t: Tables, out: str) -> DataFrame:
         stage = "staged" if name == "volunteers" else "loaded"
         good.write.mode("errorifexists").parquet(target(stage, name))
         bad.write.mode("errorifexists").parquet(target("rejected", name))
+        marked.unpersist()
         loaded[name] = spark.read.schema(df.schema).parquet(target(stage, name))
     volunteers = apply_participation(
         loaded["volunteers"], loaded["participates_in"], loaded["campaigns"]
@@ -110,3 +116,35 @@ def _first(checks):
     for cond, name in checks:
         rule = F.when(cond, F.lit(name)) if rule is None else rule.when(cond, F.lit(name))
     return rule if rule is not None else F.lit(None).cast("string")
+
+
+def _bulk_load_sql() -> str:
+    loaded = []
+    for name in LOAD_ORDER:
+        key = KEYS.get(name)
+        eligible = f"NOT ({length_violation_sql(name)})"
+        if key:
+            eligible += " AND " + " AND ".join(f"{c} IS NOT NULL" for c in key)
+            order = ", ".join(f"{f} ASC NULLS FIRST" for f in SCHEMAS[name].fieldNames())
+            ranked = (
+                f"SELECT *, ROW_NUMBER() OVER (PARTITION BY {', '.join(key)} ORDER BY {order}) "
+                f"AS rn FROM {name} WHERE {eligible}"
+            )
+            rows = f"SELECT * FROM ({ranked}) d WHERE rn = 1"
+        else:
+            rows = f"SELECT * FROM {name} d WHERE {eligible}"
+        keep = f"NOT ({reference_violation_sql(name, 'd', '_loaded')}) AND NOT ({check_violation_sql(name)})"
+        loaded.append(f"{name}_loaded AS ({rows} AND {keep})")
+    counts = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, (SELECT COUNT(*) FROM {name}) AS rows_offered, "
+        f"(SELECT COUNT(*) FROM {name}_loaded) AS rows_loaded, "
+        f"(SELECT COUNT(*) FROM {name}) - (SELECT COUNT(*) FROM {name}_loaded) AS rows_rejected"
+        for name in LOAD_ORDER
+    )
+    return "WITH " + ",\n".join(loaded) + "\n" + counts
+
+
+# The per-table counts of the bulk load, in plain SQL: each table keeps one
+# row per key among rows within their length limits, and its references must
+# name loaded parent rows.
+BULK_LOAD_WITH_RULES_SQL = _bulk_load_sql()

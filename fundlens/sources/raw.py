@@ -91,7 +91,7 @@ def save_tables_snapshot(t: Tables, folder: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results as plain SQL
 # The load and snapshot summaries restated in plain SQL over the tables
 # registered under their own names.
 

@@ -274,7 +274,7 @@ def current_participation(spark: SparkSession, t: Tables, folder: str) -> DataFr
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results as plain SQL
 # What each stream leaves once it has read the whole table, in plain SQL over
 # the tables registered under their own names.
 

@@ -7,7 +7,7 @@ import pytest
 from conftest import spark_rows, sql_rows
 from fundlens import jobs
 from fundlens.operators import integrity, reports, summaries, views
-from fundlens.plans import audit
+from fundlens.plans import audit, bulk_load
 from fundlens.sources import raw
 from fundlens.streaming import jobs as streams
 
@@ -57,6 +57,8 @@ CASES = [
     (jobs.expense_owner_violations, integrity.EXPENSE_OWNER_VIOLATIONS_SQL),
     (jobs.derive_volunteer_tier, integrity.DERIVE_VOLUNTEER_TIER_SQL),
     (jobs.integrity_audit, audit.INTEGRITY_AUDIT_SQL),
+    (jobs.quarantine_invalid_rows, audit.QUARANTINE_INVALID_ROWS_SQL),
+    (jobs.bulk_load_with_rules, bulk_load.BULK_LOAD_WITH_RULES_SQL),
     (jobs.load_raw_tables, raw.LOAD_RAW_TABLES_SQL),
     (jobs.save_tables_snapshot, raw.SAVE_TABLES_SNAPSHOT_SQL),
     (jobs.stream_campaign_inflows, reports.CAMPAIGN_INFLOWS_SQL),
