@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions import derived_tier, owner_count
@@ -39,7 +39,8 @@ def bulk_load_with_rules(t: Tables, out: str) -> DataFrame:
 
     Each loaded table is written to ``out/loaded`` and read back before its
     children are checked, so every step starts from a short plan; rejected
-    rows go to ``out/rejected`` with table and rule.
+    rows go to ``out/rejected`` with table, rule and ``copies``, the number of
+    identical input rows the record stands for.
     """
     spark = t.campaigns.sparkSession
     if path_exists(spark, out):
@@ -59,14 +60,12 @@ def bulk_load_with_rules(t: Tables, out: str) -> DataFrame:
             pre.append((over_limit_column(name).isNotNull(), "length"))
         if key:
             pre.append((any_null(key), "null_key"))
-        marked = df.withColumn("_rule", _first(pre))
+        marked = df.withColumn("_rule", _first(pre)).withColumn("copies", F.lit(1).cast("bigint"))
         if key:
-            eligible = marked.filter(F.col("_rule").isNull())
-            order = Window.partitionBy(*key).orderBy(*[F.asc_nulls_first(c) for c in cols])
-            ranked = eligible.withColumn("_rank", F.row_number().over(order)).withColumn(
-                "_rule", F.when(F.col("_rank") > 1, F.lit("duplicate_key"))
-            ).drop("_rank")
-            marked = marked.filter(F.col("_rule").isNotNull()).unionByName(ranked)
+            eligible = marked.filter(F.col("_rule").isNull()).select(*cols)
+            marked = marked.filter(F.col("_rule").isNotNull()).unionByName(
+                _one_per_key(eligible, key)
+            )
         post = []
         for i, ref in enumerate(r for r in REFERENCES if r.table == name):
             flag = f"_ok{i}"
@@ -86,7 +85,7 @@ def bulk_load_with_rules(t: Tables, out: str) -> DataFrame:
         if name == "volunteers":
             good = good.withColumn("tier", derived_tier(F.col("num_participated_in")))
         bad = marked.filter(F.col("_rule").isNotNull()).select(
-            F.lit(name).alias("table_name"), F.col("_rule").alias("rule"), *cols
+            F.lit(name).alias("table_name"), F.col("_rule").alias("rule"), *cols, "copies"
         )
         stage = "staged" if name == "volunteers" else "loaded"
         good.write.mode("errorifexists").parquet(target(stage, name))
@@ -99,7 +98,11 @@ def bulk_load_with_rules(t: Tables, out: str) -> DataFrame:
     volunteers.write.mode("errorifexists").parquet(target("loaded", "volunteers"))
     for name in LOAD_ORDER:
         n_loaded = _count(spark.read.parquet(target("loaded", name)), "rows_loaded")
-        n_bad = _count(spark.read.parquet(target("rejected", name)), "rows_rejected").scalar()
+        n_bad = (
+            spark.read.parquet(target("rejected", name))
+            .agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint"))
+            .scalar()
+        )
         summaries.append(
             n_loaded.select(
                 F.lit(name).alias("table_name"),
@@ -111,6 +114,56 @@ def bulk_load_with_rules(t: Tables, out: str) -> DataFrame:
     return union_all(summaries)
 
 
+def _one_per_key(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Rows judged for 'duplicate_key': one row loads per key, the others are rejected.
+
+    Keys held by one row are found from a count over the key columns alone,
+    and their rows load as they are; with few repeated keys that set is small
+    and adaptive execution broadcasts it. Rows of repeated keys first collapse
+    identical copies into one row with a ``copies`` count (map-side, so a row
+    repeated many times is reduced before the shuffle); the smallest row of
+    each key in column order (NULLs first), found with a ``min`` aggregate
+    that also combines map-side, loads, and every other distinct row plus the
+    extra copies of the loading row are rejected with their counts. No key's
+    rows are ever gathered into one task or list.
+    """
+    cols = rows.columns
+    rest = [c for c in cols if c not in key]
+    repeated = (
+        rows.groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("_holders"))
+        .filter(F.col("_holders") > 1)
+        .select(*key, F.lit(True).alias("_repeated"))
+    )
+    flagged = rows.join(repeated, list(key), "left")
+    single = flagged.filter(F.col("_repeated").isNull()).select(
+        *cols, F.lit(None).cast("string").alias("_rule"), F.lit(1).cast("bigint").alias("copies")
+    )
+    counted = (
+        flagged.filter(F.col("_repeated"))
+        .select(*cols)
+        .groupBy(*cols)
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    if rest:
+        row = F.struct(*rest)
+        winners = counted.groupBy(*key).agg(F.min(row).alias("_winner"))
+        judged = counted.join(winners, list(key)).withColumn(
+            "_wins", row.eqNullSafe(F.col("_winner"))
+        )
+    else:
+        judged = counted.withColumn("_wins", F.lit(True))
+    loads = judged.filter(F.col("_wins")).select(
+        *cols, F.lit(None).cast("string").alias("_rule"), F.lit(1).cast("bigint").alias("copies")
+    )
+    extra = judged.filter(~F.col("_wins") | (F.col("copies") > 1)).select(
+        *cols,
+        F.lit("duplicate_key").alias("_rule"),
+        F.when(F.col("_wins"), F.col("copies") - 1).otherwise(F.col("copies")).alias("copies"),
+    )
+    return single.unionByName(loads).unionByName(extra)
+
+
 def _first(checks):
     rule = None
     for cond, name in checks:

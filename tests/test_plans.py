@@ -193,3 +193,20 @@ def test_event_staffing_counts_match_available_volunteers(spark, small_dir):
     joined = staffing.join(per_event, "event_id", "full")
     assert joined.filter(F.col("available").isNull() | F.col("count").isNull()
                          | (F.col("available") != F.col("count"))).count() == 0
+
+
+def test_bulk_load_keeps_one_row_per_key_and_counts_copies(spark, scratch_dir):
+    t = make_tables(
+        spark,
+        campaigns=[_campaign(1, "b"), _campaign(1, "a"), _campaign(1, "a"), _campaign(2)] * 1,
+        holds=[(2, 5)] * 4,
+        gatherings=[(5, "e", None, None, None, None)],
+    )
+    out = os.path.join(scratch_dir, "bulk-dups")
+    summary = {r.table_name: (r.rows_offered, r.rows_loaded, r.rows_rejected) for r in
+               bulk_load.bulk_load_with_rules(t, out).collect()}
+    assert summary["campaigns"] == (4, 2, 2) and summary["holds"] == (4, 1, 3)
+    loaded = spark.read.parquet(os.path.join(out, "loaded", "campaigns.parquet"))
+    assert sorted((r.campaign_id, r.name) for r in loaded.collect()) == [(1, "a"), (2, "c2")]
+    rejected = spark.read.parquet(os.path.join(out, "rejected", "holds.parquet")).collect()
+    assert [(r.rule, r.copies) for r in rejected] == [("duplicate_key", 3)]
