@@ -129,6 +129,16 @@ def _one_per_key(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """
     cols = rows.columns
     rest = [c for c in cols if c not in key]
+    if not rest:
+        # The key is the whole row: each distinct row loads once, copies are rejected.
+        counted = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+        loads = counted.select(
+            *cols, F.lit(None).cast("string").alias("_rule"), F.lit(1).cast("bigint").alias("copies")
+        )
+        extra = counted.filter(F.col("copies") > 1).select(
+            *cols, F.lit("duplicate_key").alias("_rule"), (F.col("copies") - 1).alias("copies")
+        )
+        return loads.unionByName(extra)
     repeated = (
         rows.groupBy(*key)
         .agg(F.count(F.lit(1)).alias("_holders"))
@@ -145,14 +155,9 @@ def _one_per_key(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
         .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    if rest:
-        row = F.struct(*rest)
-        winners = counted.groupBy(*key).agg(F.min(row).alias("_winner"))
-        judged = counted.join(winners, list(key)).withColumn(
-            "_wins", row.eqNullSafe(F.col("_winner"))
-        )
-    else:
-        judged = counted.withColumn("_wins", F.lit(True))
+    row = F.struct(*rest)
+    winners = counted.groupBy(*key).agg(F.min(row).alias("_winner"))
+    judged = counted.join(winners, list(key)).withColumn("_wins", row.eqNullSafe(F.col("_winner")))
     loads = judged.filter(F.col("_wins")).select(
         *cols, F.lit(None).cast("string").alias("_rule"), F.lit(1).cast("bigint").alias("copies")
     )
