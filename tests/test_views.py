@@ -166,3 +166,32 @@ def test_named_views_match_case_insensitively(spark):
     assert catalog.run_named_view(t, "Above_Average_Campaigns").count() == 0
     with pytest.raises(KeyError):
         catalog.run_named_view(t, "drop table campaigns")
+
+
+def test_registered_views_answer_sql(spark):
+    t = make_tables(
+        spark,
+        campaigns=[_campaign(1, D("5.00")), _campaign(2, D("1.00"))],
+        gatherings=[(10, "gala", None, None, None, D("7.50"))],
+        holds=[(1, 10), (1, 10)],
+    )
+    catalog.register_views(t)
+    got = spark.sql("SELECT * FROM fundraised_per_campaign").collect()
+    assert [(r.campaign_name, r.total_fundraised) for r in got] == [("c1", D("7.50"))]
+    assert spark.sql("SELECT campaign_name FROM above_average_campaigns").collect()[0][0] == "c1"
+
+
+def test_donor_sketches_merge_to_the_same_estimate(spark):
+    from pyspark.sql import functions as F
+
+    funds = [_deposit(i, 1 if i % 2 else 2, i % 7, D("1.00")) for i in range(1, 60)]
+    t = make_tables(spark, funds=funds)
+    direct = {r.campaign_id: r.donors for r in summaries.approx_donors_per_campaign(t).collect()}
+    merged = (
+        summaries.donor_sketches(t)
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n"))
+        .collect()[0]
+        .n
+    )
+    exact = len({i % 7 for i in range(1, 60)})
+    assert direct == {1: 7, 2: 7} and merged == exact
