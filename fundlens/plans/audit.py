@@ -108,6 +108,7 @@ class Split:
     summary: DataFrame
     inputs: Tables
     marked: dict[str, DataFrame]
+    parent_keys: dict[str, DataFrame]
 
 
 def quarantine_invalid_rows(t: Tables) -> Split:
@@ -177,7 +178,9 @@ def quarantine_invalid_rows(t: Tables) -> Split:
                 (rows_in - F.col("kept")).cast("bigint").alias("copies_dropped"),
             )
         )
-    return Split(Tables.from_mapping(clean), quarantined, union_all(summaries), t, all_marked)
+    return Split(
+        Tables.from_mapping(clean), quarantined, union_all(summaries), t, all_marked, parents
+    )
 
 
 def write_split(split: Split, folder: str) -> DataFrame:
@@ -187,6 +190,19 @@ def write_split(split: Split, folder: str) -> DataFrame:
     disk) for the two writes, and the summary is counted from the written
     files and the input.
     """
+    # Each parent's key set serves several child tables: keep it for the whole run.
+    for keys in split.parent_keys.values():
+        keys.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parts = _write_tables(split, folder)
+    finally:
+        for keys in split.parent_keys.values():
+            keys.unpersist()
+    return union_all(parts)
+
+
+def _write_tables(split: Split, folder: str) -> list[DataFrame]:
+    """Write each table's clean and quarantined rows; return its summary row."""
     spark = split.summary.sparkSession
     parts = []
     for name, df in split.clean.items():
@@ -215,7 +231,7 @@ def write_split(split: Split, folder: str) -> DataFrame:
                 (F.col("rows_in") - n_clean - n_held).alias("copies_dropped"),
             )
         )
-    return union_all(parts)
+    return parts
 
 
 def _quarantine_sql() -> str:
