@@ -341,3 +341,8 @@ def monthly_campaign_inflows(spark: SparkSession, path: str) -> DataFrame:
 def lapsed_donors(spark: SparkSession, path: str, as_of=None, months: int = 12) -> DataFrame:
     """Donors whose latest deposit is older than ``months`` before as_of."""
     return summaries.lapsed_donors(load_tables(spark, path), report_date(spark, as_of), months)
+
+
+def budget_vs_spend(spark: SparkSession, path: str) -> DataFrame:
+    """Each campaign's planned cost against the expenses booked to it."""
+    return summaries.budget_vs_spend(load_tables(spark, path))

@@ -371,3 +371,40 @@ JOIN (
 ) l ON l.donor_id = d.donor_id
 WHERE l.last_deposit < TIMESTAMP '2025-06-15 00:00:00' - INTERVAL 12 MONTH
 """
+
+
+def budget_vs_spend(t: Tables) -> DataFrame:
+    """Each campaign's planned cost against the expenses booked to it.
+
+    spent sums the amounts of expenses whose owner row names the campaign
+    (repeated owner rows count each time, as in the outflow report);
+    remaining is cost minus spent, and over_budget marks a campaign whose
+    spending exceeds a known cost. Expenses are summed per campaign id before
+    the join, so a campaign owning many expenses is reduced map-side.
+    """
+    spent = campaign_outflows(t).filter(F.col("campaign_id").isNotNull())
+    total = F.coalesce(F.col("outflow"), _zero_money())
+    return (
+        t.campaigns.select("campaign_id", "name", "cost")
+        .join(spent, "campaign_id", "left")
+        .select(
+            "campaign_id",
+            "name",
+            "cost",
+            total.alias("spent"),
+            (F.col("cost") - total).alias("remaining"),
+            (F.col("cost").isNotNull() & (total > F.col("cost"))).alias("over_budget"),
+        )
+    )
+
+
+BUDGET_VS_SPEND_SQL = """
+WITH o AS (SELECT i.campaign_id, SUM(e.amount) AS s FROM incurs i
+           JOIN expenses e ON e.expense_id = i.expense_id
+           WHERE i.campaign_id IS NOT NULL GROUP BY i.campaign_id)
+SELECT c.campaign_id, c.name, c.cost,
+       CAST(COALESCE(o.s, 0) AS DECIMAL(25,2)) AS spent,
+       c.cost - CAST(COALESCE(o.s, 0) AS DECIMAL(25,2)) AS remaining,
+       COALESCE(c.cost IS NOT NULL AND COALESCE(o.s, 0) > c.cost, FALSE) AS over_budget
+FROM campaigns c LEFT JOIN o ON o.campaign_id = c.campaign_id
+"""

@@ -51,6 +51,7 @@ CASES = [
     (jobs.volunteer_activity, summaries.VOLUNTEER_ACTIVITY_SQL),
     (jobs.monthly_campaign_inflows, summaries.MONTHLY_CAMPAIGN_INFLOWS_SQL),
     (jobs.lapsed_donors, summaries.LAPSED_DONORS_SQL),
+    (jobs.budget_vs_spend, summaries.BUDGET_VS_SPEND_SQL),
     (jobs.primary_key_violations, integrity.PRIMARY_KEY_VIOLATIONS_SQL),
     (jobs.foreign_key_violations, integrity.FOREIGN_KEY_VIOLATIONS_SQL),
     (jobs.donor_tier_violations, integrity.DONOR_TIER_VIOLATIONS_SQL),
