@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import decimal
-import math
 import os
 import tempfile
-from datetime import date, datetime
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from fundlens.schema import SCHEMAS, TABLE_NAMES, Tables
+from fundlens.schema import TABLE_NAMES
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +19,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.executorEnv.PYTHONPATH", os.path.dirname(os.path.dirname(__file__)))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
@@ -52,45 +50,3 @@ def duck(small_dir):
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="fundlens-test-", dir="/tmp")
-
-
-def make_tables(spark, **rows) -> Tables:
-    """A table bundle from Python rows; tables not given are empty."""
-    return Tables.from_mapping(
-        {name: spark.createDataFrame(rows.get(name, []), SCHEMAS[name]) for name in TABLE_NAMES}
-    )
-
-
-def duck_over(tables: Tables):
-    """A DuckDB connection with each table of a bundle registered under its name."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name, df in tables.items():
-        con.register(f"_{name}_arrow", df.toArrow())
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM _{name}_arrow")
-    return con
-
-
-def norm(value):
-    """A comparable form of one value from Spark or DuckDB."""
-    if value is None:
-        return None
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
-    if isinstance(value, decimal.Decimal):
-        return "0" if value == 0 else str(value.normalize())
-    if isinstance(value, (datetime, date)):
-        return value.isoformat()
-    if isinstance(value, dict):
-        return tuple(norm(v) for v in value.values())
-    if isinstance(value, (list, tuple)):
-        return tuple(norm(v) for v in value)
-    return value
-
-
-def spark_rows(df) -> list[tuple]:
-    return sorted((tuple(norm(v) for v in row) for row in df.collect()), key=repr)
-
-
-def sql_rows(con, sql: str) -> list[tuple]:
-    return sorted((tuple(norm(v) for v in row) for row in con.execute(sql).fetchall()), key=repr)

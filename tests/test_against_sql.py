@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import spark_rows, sql_rows
+from fundlens_frames import spark_rows, sql_rows
 from fundlens import jobs
 from fundlens.operators import integrity, reports, summaries, views
 from fundlens.plans import audit, bulk_load

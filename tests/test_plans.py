@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import make_tables, spark_rows
+from fundlens_frames import make_tables, spark_rows
 from fundlens import jobs
 from fundlens.operators import integrity, reports, summaries
 from fundlens.plans import audit, bulk_load, replay

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime as dt
 from decimal import Decimal as D
 
-from conftest import duck_over, make_tables, spark_rows, sql_rows
+from fundlens_frames import duck_over, make_tables, spark_rows, sql_rows
 from fundlens.operators import reports, summaries, views
 from fundlens.plans import catalog
 

@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from conftest import make_tables
+from fundlens_frames import make_tables
 from fundlens.operators import integrity, writes
 from fundlens.schema import SCHEMAS
 
