@@ -29,9 +29,10 @@ def replay_enrolments(t: Tables, log: DataFrame, folder: str) -> tuple[DataFrame
     Returns (final volunteers, per-batch accepted and rejected counts).
     """
     spark = t.campaigns.sparkSession
-    batches = sorted(
-        r["batch"] for r in log.select("batch").distinct().collect() if r["batch"] is not None
-    )
+    found = [r["batch"] for r in log.select("batch").distinct().collect()]
+    if None in found:
+        raise ValueError("every row of the log needs a batch number")
+    batches = sorted(found)
     for b in batches:
         marker = os.path.join(folder, f"_committed_{b}")
         if path_exists(spark, marker):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,23 @@ from fundlens.schema import SCHEMAS, TABLE_NAMES, Tables, limits_of
 from fundlens.sources.parquet import read_table, table_path
 
 
+class CountMismatch(RuntimeError):
+    """A written table does not have as many rows as its source."""
+
+
 class SchemaMismatch(ValueError):
     """A file lacks a declared column or holds it with another type."""
 
 
 def check_schema(spark: SparkSession, path: str, name: str) -> None:
-    """Refuse a table whose files lack a declared column or type it differently."""
-    found = {f.name: f.dataType for f in spark.read.parquet(table_path(path, name)).schema.fields}
+    """Refuse a table if any of its files lacks a declared column or types it differently."""
+    files = spark.read.parquet(table_path(path, name)).inputFiles()
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda file: _check_file(spark, file, name), files))
+
+
+def _check_file(spark: SparkSession, file: str, name: str) -> None:
+    found = {f.name: f.dataType for f in spark.read.parquet(file).schema.fields}
     for field in SCHEMAS[name].fields:
         if field.name not in found:
             raise SchemaMismatch(f"{name}: column {field.name} is missing")
@@ -72,7 +83,8 @@ def save_tables_snapshot(t: Tables, folder: str) -> DataFrame:
     """Write every table whole to a new folder and return per-table rows written.
 
     An existing folder is refused before anything is written. Counts are
-    read back from the written files, so the summary confirms the write.
+    read back from the written files and compared with those of the source;
+    a difference fails the job.
     """
     spark = t.campaigns.sparkSession
     if path_exists(spark, folder):
@@ -81,14 +93,20 @@ def save_tables_snapshot(t: Tables, folder: str) -> DataFrame:
         df.select(*SCHEMAS[name].fieldNames()).write.mode("errorifexists").parquet(
             table_path(folder, name)
         )
-    return union_all(
-        [
-            read_table(spark, folder, name).agg(
-                F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_written")
-            )
-            for name in TABLE_NAMES
-        ]
-    )
+
+    def counts(frames: list[tuple[str, DataFrame]]) -> DataFrame:
+        return union_all(
+            [
+                df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_written"))
+                for name, df in frames
+            ]
+        )
+
+    written = counts([(name, read_table(spark, folder, name)) for name in TABLE_NAMES])
+    wrong = written.exceptAll(counts(t.items())).collect()
+    if wrong:
+        raise CountMismatch(f"{folder}: {', '.join(r.table_name for r in wrong)}")
+    return written
 
 
 # ---------------------------------------------------------------- results as plain SQL

@@ -19,6 +19,7 @@ session has not chosen a provider.
 
 from __future__ import annotations
 
+import itertools
 import os
 from collections.abc import Callable
 
@@ -135,6 +136,16 @@ def current_campaign_inflows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _outflows(spark: SparkSession, folder: str) -> tuple[str, bool]:
+    """Where the finished outflows are, or the next free name if no write of them finished."""
+    for attempt in itertools.count():
+        path = os.path.join(folder, f"outflows-{attempt}")
+        if path_exists(spark, os.path.join(path, "_SUCCESS")):
+            return path, True
+        if not path_exists(spark, path):
+            return path, False
+
+
 def stream_fund_balance(
     spark: SparkSession,
     location: str,
@@ -148,8 +159,8 @@ def stream_fund_balance(
     Outflows are aggregated once per run and written beside the deltas, so
     each micro-batch only adds its new deposits.
     """
-    outflow_path = os.path.join(folder, "outflows")
-    if not path_exists(spark, outflow_path):
+    outflow_path, finished = _outflows(spark, folder)
+    if not finished:
         campaign_outflows(t).filter(F.col("campaign_id").isNotNull()).write.parquet(outflow_path)
     return stream_campaign_inflows(spark, location, folder, max_files_per_trigger, available_now)
 
@@ -157,7 +168,7 @@ def stream_fund_balance(
 def current_fund_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Balance per campaign id that received a deposit, from the deltas and stored outflows."""
     inflows = current_campaign_inflows(spark, folder).filter(F.col("campaign_id").isNotNull())
-    outflows = spark.read.parquet(os.path.join(folder, "outflows"))
+    outflows = spark.read.parquet(_outflows(spark, folder)[0])
     return balance_of(inflows, outflows)
 
 
