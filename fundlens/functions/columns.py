@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def money_text(amount: Column) -> Column:
 
 def bar(amount: Column, scale) -> Column:
     """One '#' per whole unit of scale, truncated toward zero; '' when zero or negative."""
-    units = (amount / F.lit(scale)).cast("bigint")
+    units = (amount / F.lit(Decimal(str(scale)))).cast("bigint")
     return F.when(units > 0, F.repeat(F.lit("#"), units.cast("int"))).otherwise(F.lit(""))
 
 
@@ -59,11 +60,11 @@ def as_timestamp(value) -> dt.datetime:
 
 
 def ts_literal(value) -> Column:
-    """A timestamp_ntz literal, so Catalyst folds it and pushes it to the scan."""
-    return F.lit(as_timestamp(value)).cast(TS)
+    """A timestamp_ntz literal, the same in every time zone, that Catalyst pushes to the scan."""
+    return F.lit(as_timestamp(value).isoformat(sep=" ")).cast(TS)
 
 
 def day_of(value) -> Column:
     """Midnight of the day of a timestamp, as a timestamp_ntz literal."""
     ts = as_timestamp(value)
-    return F.lit(dt.datetime(ts.year, ts.month, ts.day)).cast(TS)
+    return F.lit(f"{ts:%Y-%m-%d} 00:00:00").cast(TS)

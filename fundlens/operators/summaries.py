@@ -341,12 +341,12 @@ def lapsed_donors(t: Tables, as_of, months: int = 12) -> DataFrame:
 
     A donor is lapsed when its latest dated deposit falls before the cutoff,
     the day of as_of moved back ``months`` calendar months. Donors who never
-    gave, and deposits without a date, do not count.
+    gave, or only without a date, do not count; the total has all deposits.
     """
     cutoff = F.add_months(day_of(as_of).cast("date"), -int(months)).cast("timestamp_ntz")
     last = (
         deposits(t)
-        .filter(F.col("donor_id").isNotNull() & F.col("deposit_date").isNotNull())
+        .filter(F.col("donor_id").isNotNull())
         .groupBy("donor_id")
         .agg(F.max("deposit_date").alias("last_deposit"), F.sum("amount").alias("total"))
         .filter(F.col("last_deposit") < cutoff)
@@ -366,7 +366,7 @@ FROM donors d
 JOIN (
     SELECT donor_id, MAX(deposit_date) AS last_deposit, SUM(amount) AS total
     FROM (SELECT DISTINCT * FROM funds)
-    WHERE donor_id IS NOT NULL AND deposit_date IS NOT NULL
+    WHERE donor_id IS NOT NULL
     GROUP BY donor_id
 ) l ON l.donor_id = d.donor_id
 WHERE l.last_deposit < TIMESTAMP '2025-06-15 00:00:00' - INTERVAL 12 MONTH
