@@ -14,7 +14,7 @@ keys never reused should pass ``start`` themselves.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +28,22 @@ from fundlens.schema import KEYS, SCHEMAS, Tables, referrers_of
 
 @dataclass(frozen=True)
 class WriteResult:
+    """The new tables and an outcome per batch row.
+
+    ``added`` has the new rows of each table that only grew, so that saving a
+    write appends them and rewrites nothing. ``follow_ups`` has the outcomes of
+    requests that went along with the batch.
+    """
+
     tables: Tables
     outcome: DataFrame
+    added: dict[str, DataFrame] = field(default_factory=dict)
+    follow_ups: dict[str, DataFrame] = field(default_factory=dict)
+
+
+def _appended(t: Tables, outcome: DataFrame, **rows: DataFrame) -> WriteResult:
+    tables = t.with_tables(**{n: t.get(n).unionByName(df) for n, df in rows.items()})
+    return WriteResult(tables, outcome, rows)
 
 
 def _first_rule(*checks: tuple[Column, str]) -> Column:
@@ -112,9 +126,7 @@ def add_campaigns(t: Tables, batch: DataFrame, start=None) -> WriteResult:
     """
     checked, key = _insert(t, batch, "campaigns", [], start=start)
     rows = _accepted_rows(checked, "campaigns", key)
-    return WriteResult(
-        t.with_tables(campaigns=t.campaigns.unionByName(rows)), _outcome(checked, "campaign_id")
-    )
+    return _appended(t, _outcome(checked, "campaign_id"), campaigns=rows)
 
 
 def add_volunteers(t: Tables, batch: DataFrame, start=None) -> WriteResult:
@@ -127,9 +139,7 @@ def add_volunteers(t: Tables, batch: DataFrame, start=None) -> WriteResult:
         num_participated_in=F.lit(0),
         tier=F.lit(BEGINNER),
     )
-    return WriteResult(
-        t.with_tables(volunteers=t.volunteers.unionByName(rows)), _outcome(checked, "volunteer_id")
-    )
+    return _appended(t, _outcome(checked, "volunteer_id"), volunteers=rows)
 
 
 def add_events(t: Tables, batch: DataFrame, start=None) -> WriteResult:
@@ -152,12 +162,7 @@ def add_events(t: Tables, batch: DataFrame, start=None) -> WriteResult:
     pairs = checked.filter(F.col("_rule").isNull()).select(
         "campaign_id", F.col("_new_id").alias("event_id")
     )
-    return WriteResult(
-        t.with_tables(
-            gatherings=t.gatherings.unionByName(events), holds=t.holds.unionByName(pairs)
-        ),
-        _outcome(checked, "event_id"),
-    )
+    return _appended(t, _outcome(checked, "event_id"), gatherings=events, holds=pairs)
 
 
 def add_donations(t: Tables, batch: DataFrame, start=None) -> WriteResult:
@@ -177,7 +182,7 @@ def add_donations(t: Tables, batch: DataFrame, start=None) -> WriteResult:
     ]
     checked, key = _insert(t, batch.drop("deposit_id"), "funds", rules, prepare, start)
     rows = _accepted_rows(checked, "funds", key)
-    return WriteResult(t.with_tables(funds=t.funds.unionByName(rows)), _outcome(checked, "deposit_id"))
+    return _appended(t, _outcome(checked, "deposit_id"), funds=rows)
 
 
 def add_campaign_expenses(t: Tables, batch: DataFrame, as_of, start=None) -> WriteResult:
@@ -204,12 +209,7 @@ def add_campaign_expenses(t: Tables, batch: DataFrame, as_of, start=None) -> Wri
         F.col("campaign_id"),
         F.lit(None).cast("bigint").alias("employee_id"),
     )
-    return WriteResult(
-        t.with_tables(
-            expenses=t.expenses.unionByName(expenses), incurs=t.incurs.unionByName(owners)
-        ),
-        _outcome(checked, "expense_id"),
-    )
+    return _appended(t, _outcome(checked, "expense_id"), expenses=expenses, incurs=owners)
 
 
 def setup_campaigns(
@@ -230,7 +230,8 @@ def setup_campaigns(
     Optional follow-ups refer to new campaigns by ``campaign_seq``:
     ``volunteers`` (campaign_seq, volunteer_id) go through enrol_volunteers
     and ``events`` (seq, campaign_seq, name, location, description,
-    event_time) through add_events.
+    event_time) through add_events. Each request has an outcome in
+    ``follow_ups``, also where its campaign was refused.
     """
     camp = coerce_batch(
         batch.select("seq", "name", "cost", "description", "start_date", "end_date"), "campaigns"
@@ -290,22 +291,6 @@ def setup_campaigns(
         F.col("_campaign_id").alias("campaign_id"),
         F.lit(None).cast("bigint").alias("employee_id"),
     )
-    tables = t.with_tables(
-        campaigns=t.campaigns.unionByName(campaigns),
-        expenses=t.expenses.unionByName(expenses),
-        incurs=t.incurs.unionByName(owners),
-    )
-    new_ids = accepted.select(F.col("seq").alias("campaign_seq"), "_campaign_id")
-    if volunteers is not None:
-        enrol = volunteers.join(new_ids, "campaign_seq").select(
-            "volunteer_id", F.col("_campaign_id").alias("campaign_id")
-        )
-        tables = enrol_volunteers(tables, enrol).tables
-    if events is not None:
-        ev = events.join(new_ids, "campaign_seq").withColumn(
-            "campaign_id", F.col("_campaign_id")
-        ).drop("campaign_seq", "_campaign_id")
-        tables = add_events(tables, ev).tables
     outcome = checked.select(
         "seq",
         F.col("_campaign_id").alias("campaign_id"),
@@ -313,7 +298,30 @@ def setup_campaigns(
         ok.alias("accepted"),
         F.col("_rule").alias("rule"),
     )
-    return WriteResult(tables, outcome)
+    done = _appended(t, outcome, campaigns=campaigns, expenses=expenses, incurs=owners)
+    tables, added, follow_ups = done.tables, dict(done.added), {}
+    new_ids = accepted.select(
+        F.col("seq").alias("campaign_seq"), F.col("_campaign_id").alias("campaign_id")
+    )
+    # Left joins: a request for a refused campaign gets its outcome too, 'campaign_fk'.
+    if volunteers is not None:
+        asked = volunteers.select("campaign_seq", "volunteer_id").distinct()
+        asked = asked.join(new_ids, "campaign_seq", "left")
+        more = enrol_volunteers(tables, asked)
+        tables, added = more.tables, added | more.added
+        judged = more.outcome.withColumnRenamed("volunteer_id", "_v").withColumnRenamed(
+            "campaign_id", "_c"
+        )
+        follow_ups["volunteers"] = asked.join(
+            judged,
+            F.col("volunteer_id").eqNullSafe(F.col("_v"))
+            & F.col("campaign_id").eqNullSafe(F.col("_c")),
+        ).select("campaign_seq", "volunteer_id", "campaign_id", "accepted", "rule")
+    if events is not None:
+        more = add_events(tables, events.join(new_ids, "campaign_seq", "left").drop("campaign_seq"))
+        tables, added = more.tables, added | more.added
+        follow_ups["events"] = more.outcome
+    return WriteResult(tables, outcome, added, follow_ups)
 
 
 # ---------------------------------------------------------------- links
@@ -353,7 +361,7 @@ def enrol_volunteers(t: Tables, batch: DataFrame) -> WriteResult:
     tables = t.with_tables(
         participates_in=t.participates_in.unionByName(accepted), volunteers=volunteers
     )
-    return WriteResult(tables, outcome)
+    return WriteResult(tables, outcome, {"participates_in": accepted})
 
 
 def schedule_volunteers(t: Tables, batch: DataFrame, eligible_only: bool = False) -> WriteResult:
@@ -380,8 +388,6 @@ def schedule_volunteers(t: Tables, batch: DataFrame, eligible_only: bool = False
     pairs = (
         pairs.join(booked, ["volunteer_id", "event_id"], "left")
         .join(candidates, "event_id", "left")
-        .join(chosen, "event_id", "left")
-        .join(roster, ["_campaign", "volunteer_id"], "left")
     )
     checks = [
         (~F.col("_v_ok"), "volunteer_fk"),
@@ -390,6 +396,9 @@ def schedule_volunteers(t: Tables, batch: DataFrame, eligible_only: bool = False
         (~F.coalesce(F.col("_cand"), F.lit(False)), "no_candidates"),
     ]
     if eligible_only:
+        pairs = pairs.join(chosen, "event_id", "left").join(
+            roster, ["_campaign", "volunteer_id"], "left"
+        )
         checks.append((~F.coalesce(F.col("_eligible"), F.lit(False)), "not_eligible"))
     pairs = pairs.withColumn("_rule", _first_rule(*checks))
     accepted = pairs.filter(F.col("_rule").isNull()).select("volunteer_id", "event_id")
@@ -399,9 +408,7 @@ def schedule_volunteers(t: Tables, batch: DataFrame, eligible_only: bool = False
         F.col("_rule").isNull().alias("accepted"),
         F.col("_rule").alias("rule"),
     )
-    return WriteResult(
-        t.with_tables(scheduled_for=t.scheduled_for.unionByName(accepted)), outcome
-    )
+    return _appended(t, outcome, scheduled_for=accepted)
 
 
 # ---------------------------------------------------------------- deletes and key changes
