@@ -9,26 +9,25 @@ from what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlens.operators import integrity, reports, summaries, views
+from fundlens.operators import insights, integrity, reports, summaries, views
 from fundlens.plans import audit, bulk_load, catalog
 from fundlens.plans.storage import new_folder
 from fundlens.sources import raw
 from fundlens.sources.parquet import load_tables, table_path
 from fundlens.streaming import jobs as streams
 
-# The reporting date used when a job is given none: mid-2025, inside the
-# span the campaign records cover.
-DEFAULT_AS_OF = "2025-06-15 12:00:00"
 AS_OF_SETTING = "fundlens.as_of"
 
 
 def report_date(spark: SparkSession, as_of=None):
-    """``as_of`` if given, else the session setting ``fundlens.as_of``, else the default."""
+    """``as_of`` if given, else the session setting ``fundlens.as_of``, else now."""
     if as_of is not None:
         return as_of
-    return spark.conf.get(AS_OF_SETTING, DEFAULT_AS_OF)
+    return spark.conf.get(AS_OF_SETTING, None) or dt.datetime.now()
 
 
 # ---------------------------------------------------------------- views
@@ -346,3 +345,47 @@ def lapsed_donors(spark: SparkSession, path: str, as_of=None, months: int = 12)
 def budget_vs_spend(spark: SparkSession, path: str) -> DataFrame:
     """Each campaign's planned cost against the expenses booked to it."""
     return summaries.budget_vs_spend(load_tables(spark, path))
+
+
+# ---------------------------------------------------------------- insights
+
+
+def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(path, name))
+
+
+def donor_members(spark: SparkSession, path: str) -> DataFrame:
+    """Names shared by donors who gave and members, to invite them as both."""
+    return insights.donor_members(load_tables(spark, path), _table(spark, path, "members"))
+
+
+def office_phone_violations(spark: SparkSession, path: str) -> DataFrame:
+    """Offices whose phone number needs correcting."""
+    return insights.office_phone_violations(_table(spark, path, "offices"))
+
+
+def post_author_violations(spark: SparkSession, path: str) -> DataFrame:
+    """Website posts whose author is no employee."""
+    return insights.post_author_violations(
+        load_tables(spark, path), _table(spark, path, "website_posts")
+    )
+
+
+def office_costs(spark: SparkSession, path: str) -> DataFrame:
+    """Rent and booked expenses of each office."""
+    return insights.office_costs(load_tables(spark, path), _table(spark, path, "offices"))
+
+
+def donor_retention(spark: SparkSession, path: str) -> DataFrame:
+    """How many donors stayed, came back, were new or lapsed in each year."""
+    return insights.donor_retention(load_tables(spark, path))
+
+
+def schedule_clashes(spark: SparkSession, path: str, hours: int = 2) -> DataFrame:
+    """Volunteers booked for events that start too close together."""
+    return insights.schedule_clashes(load_tables(spark, path), hours)
+
+
+def campaign_cash_low_point(spark: SparkSession, path: str) -> DataFrame:
+    """When each campaign's balance was lowest and when it first fell below zero."""
+    return insights.campaign_cash_low_point(load_tables(spark, path))
