@@ -26,7 +26,7 @@ from fundlens.llm.texts import text_function
 PARTS = (
     r"(?:\s{2,}(?=\S))?(?:(?<! )'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+)"
 )
-MOST_PARTS = 600_000
+MOST_PARTS = 400_000
 
 
 class PrefixCounter(dict):
