@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
@@ -38,7 +38,7 @@ class Vocabulary:
         model = json.loads(source)
         if model["normalizer"] or (model["pre_tokenizer"] or {}).get("type") != "ByteLevel":
             raise ValueError("only byte-level vocabularies without a normalizer are supported")
-        self.tokenizer = Tokenizer.from_str(source)
+        self.source = source
         self.ids: dict[str, int] = model["model"]["vocab"]
         self.added = {t["content"]: t["id"] for t in model["added_tokens"]}
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["model"]["merges"]]
@@ -58,6 +58,11 @@ class Vocabulary:
         self.starts_blank = (first == 32) | ((first >= 9) & (first <= 13))
         self.ends_solid = (last > 32) & (last < 127)
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The library's own tokenizer, made when first needed as it takes much memory."""
+        return Tokenizer.from_str(self.source)
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of one text; added tokens inside it count as such."""
         return np.asarray(

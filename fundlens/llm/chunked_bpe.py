@@ -19,7 +19,7 @@ from fundlens.llm.texts import text_function
 WINDOW = 16
 LEAST_BYTES = 256
 MASK = np.uint64(0x1FF)
-KEPT_BYTES = 48_000_000
+KEPT_BYTES = 24_000_000
 
 
 def cuts(data: bytes) -> list[int]:
