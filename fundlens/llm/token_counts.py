@@ -26,7 +26,8 @@ from fundlens.llm.texts import text_function
 PARTS = (
     r"(?:\s{2,}(?=\S))?(?:(?<! )'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+)"
 )
-MOST_PARTS = 400_000
+MOST_PARTS = 800_000
+MOST_NEIGHBOURS = 300_000
 
 
 class PrefixCounter(dict):
@@ -54,7 +55,7 @@ class PrefixCounter(dict):
         if known is None:
             want = [left, right] if left else [right]
             known = [t.value for t in self.merge(left + right)] == want
-            if len(self.beside) > MOST_PARTS:
+            if len(self.beside) > MOST_NEIGHBOURS:
                 self.beside.clear()
             self.beside[left, right] = known
         return known
