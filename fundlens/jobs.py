@@ -272,8 +272,9 @@ def integrity_audit(spark: SparkSession, path: str) -> DataFrame:
 
 def quarantine_invalid_rows(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Write clean and quarantined rows of every table; return the per-table summary."""
-    split = audit.quarantine_invalid_rows(load_tables(spark, path))
-    return audit.write_split(split, out or new_folder(spark, "quarantine"))
+    return audit.quarantine_invalid_rows(
+        load_tables(spark, path), out or new_folder(spark, "quarantine")
+    )
 
 
 # ---------------------------------------------------------------- loading and saving

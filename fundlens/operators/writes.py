@@ -327,27 +327,33 @@ def setup_campaigns(
 # ---------------------------------------------------------------- links
 
 
-def enrol_volunteers(t: Tables, batch: DataFrame) -> WriteResult:
-    """Enrol existing volunteers in campaigns, raising their counters and tiers.
-
-    Batch: (volunteer_id, campaign_id), repeats counted once. Rules in order:
-    'volunteer_fk', 'campaign_fk', 'duplicate' (already enrolled). Accepted
-    pairs are appended and raise the counter by one each; new_count is the
-    counter after the whole batch. A second run of the same batch is all
-    'duplicate' and changes nothing.
-    """
+def judge_enrolments(t: Tables, batch: DataFrame) -> DataFrame:
+    """Distinct (volunteer_id, campaign_id) pairs with the first rule broken in ``_rule``."""
     pairs = batch.select("volunteer_id", "campaign_id").distinct()
     pairs = _flag_parent(pairs, "volunteer_id", t.volunteers, "volunteer_id", "_v_ok")
     pairs = _flag_parent(pairs, "campaign_id", t.campaigns, "campaign_id", "_c_ok")
     existing = links(t.participates_in).withColumn("_dup", F.lit(True))
-    pairs = pairs.join(existing, ["campaign_id", "volunteer_id"], "left").withColumn(
-        "_rule",
+    return pairs.join(existing, ["campaign_id", "volunteer_id"], "left").select(
+        "volunteer_id",
+        "campaign_id",
         _first_rule(
             (~F.col("_v_ok"), "volunteer_fk"),
             (~F.col("_c_ok"), "campaign_fk"),
             (F.coalesce(F.col("_dup"), F.lit(False)), "duplicate"),
-        ),
+        ).alias("_rule"),
     )
+
+
+def enrol_volunteers(t: Tables, batch: DataFrame) -> WriteResult:
+    """Enrol existing volunteers in campaigns, raising their counters and tiers.
+
+    Batch: (volunteer_id, campaign_id), repeats counted once. Rules in order:
+    'volunteer_fk', 'campaign_fk', 'duplicate' (already enrolled). Accepted
+    pairs are appended and raise the counter by one each; new_count is the
+    counter after the whole batch. A second run of the same batch is all
+    'duplicate' and changes nothing.
+    """
+    pairs = judge_enrolments(t, batch)
     accepted = pairs.filter(F.col("_rule").isNull()).select("campaign_id", "volunteer_id")
     volunteers = apply_participation(t.volunteers, accepted, t.campaigns)
     counts = volunteers.select("volunteer_id", F.col("num_participated_in").alias("_count"))

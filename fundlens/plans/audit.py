@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import os
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.functions import owner_count
 from fundlens.operators.integrity import (
     DONOR_TIER_VIOLATIONS_SQL,
     EXPENSE_OWNER_VIOLATIONS_SQL,
     FOREIGN_KEY_VIOLATIONS_SQL,
     PRIMARY_KEY_VIOLATIONS_SQL,
     any_null,
-    bad_tier,
     check_violation_sql,
     donor_tier_violations,
     expense_owner_violations,
@@ -27,7 +23,17 @@ from fundlens.operators.integrity import (
     reference_violation_sql,
     union_all,
 )
-from fundlens.schema import KEYS, REFERENCES, TABLE_NAMES, Tables, limits_of
+from fundlens.plans.judged import (
+    SHARED,
+    TABLES_AT_ONCE,
+    flag_shared,
+    judged_counts,
+    read_judged,
+    row_rule,
+    write_judged,
+)
+from fundlens.plans.storage import path_exists
+from fundlens.schema import KEYS, TABLE_NAMES, Tables, limits_of
 
 
 def integrity_audit(t: Tables) -> DataFrame:
@@ -99,139 +105,55 @@ def _integrity_audit_sql() -> str:
 INTEGRITY_AUDIT_SQL = _integrity_audit_sql()
 
 
-@dataclass(frozen=True)
-class Split:
-    """Clean rows per table, quarantined rows per table (with rule) and the summary."""
-
-    clean: Tables
-    quarantined: dict[str, DataFrame]
-    summary: DataFrame
-    inputs: Tables
-    marked: dict[str, DataFrame]
-    parent_keys: dict[str, DataFrame]
+# The order in which a row's broken rules are named; shared keys come after 'null_key'.
+RULE_ORDER = ("null_key", "foreign_key", "tier", "owner", "length")
 
 
-def quarantine_invalid_rows(t: Tables) -> Split:
-    """Split each table into clean and quarantined rows; exact copies in keyed tables drop to one.
+def quarantine_invalid_rows(t: Tables, out: str) -> DataFrame:
+    """Split each table into clean and quarantined rows in a new folder of judged tables.
 
     A row is quarantined, first broken rule named, for: 'null_key', 'duplicate_key'
     (its key is held by rows that differ), 'foreign_key' (a non-NULL reference
-    naming no parent in the input tables), 'tier', 'owner' or 'length'.
-    References are checked against the input tables, not the cleaned ones.
+    naming no parent in the input tables), 'tier', 'owner' or 'length'. Exact copies
+    in keyed tables drop to one. References are checked against the input tables,
+    not the cleaned ones. Returns the number of rows of each kind per table.
     """
-    parents = {
-        ref.parent: t.get(ref.parent).select(F.col(ref.key)).distinct() for ref in REFERENCES
-    }
-    clean, quarantined, summaries, all_marked = {}, {}, [], {}
-    for table in TABLE_NAMES:
-        df = t.get(table)
-        key = KEYS.get(table)
-        deduped = df.distinct() if key else df
-        checks = []
-        if key:
-            holders = (
-                deduped.filter(~any_null(key))
-                .groupBy(*key)
-                .agg(F.count(F.lit(1)).alias("_holders"))
-            )
-            deduped = deduped.join(holders, list(key), "left")
-            checks += [
-                (any_null(key), "null_key"),
-                (~any_null(key) & (F.col("_holders") > 1), "duplicate_key"),
-            ]
-        for i, ref in enumerate(r for r in REFERENCES if r.table == table):
-            flag = f"_ref{i}"
-            keys = parents[ref.parent].select(
-                F.col(ref.key).alias(ref.column), F.lit(True).alias(flag)
-            )
-            deduped = deduped.join(keys, ref.column, "left")
-            checks.append((F.col(ref.column).isNotNull() & F.col(flag).isNull(), "foreign_key"))
-        if table == "donors":
-            checks.append((bad_tier(F.col("tier")), "tier"))
-        if table == "incurs":
-            checks.append(
-                (owner_count("location", "campaign_id", "employee_id") != 1, "owner")
-            )
-        if limits_of(table):
-            checks.append((over_limit_column(table).isNotNull(), "length"))
-        rule = None
-        for cond, name in checks:
-            rule = F.when(cond, F.lit(name)) if rule is None else rule.when(cond, F.lit(name))
-        marked = deduped.withColumn("rule", rule if rule is not None else F.lit(None).cast("string"))
-        cols = df.columns
-        all_marked[table] = marked.select(*cols, "rule")
-        clean[table] = marked.filter(F.col("rule").isNull()).select(*cols)
-        quarantined[table] = marked.filter(F.col("rule").isNotNull()).select(
-            F.lit(table).alias("table_name"), "rule", *cols
-        )
-        counts = marked.agg(
-            F.count(F.lit(1)).alias("kept"),
-            F.count(F.col("rule")).alias("rows_quarantined"),
-        )
-        rows_in = df.agg(F.count(F.lit(1))).scalar()
-        summaries.append(
-            counts.select(
-                F.lit(table).alias("table_name"),
-                rows_in.cast("bigint").alias("rows_in"),
-                (F.col("kept") - F.col("rows_quarantined")).cast("bigint").alias("rows_clean"),
-                F.col("rows_quarantined").cast("bigint"),
-                (rows_in - F.col("kept")).cast("bigint").alias("copies_dropped"),
-            )
+    spark = t.campaigns.sparkSession
+    if path_exists(spark, out):
+        raise FileExistsError(out)
+    parents = dict(t.items())
+
+    def split(name: str) -> None:
+        df, key = t.get(name), KEYS.get(name)
+        if not key:
+            write_judged(row_rule(df, name, parents, RULE_ORDER), name, out)
+            return
+        rows = row_rule(flag_shared(df, key), name, parents, RULE_ORDER)
+        # A key with a NULL may also have copies.
+        rows = rows.withColumn("shared", F.col("shared") | any_null(key))
+        write_judged(rows, name, out)
+        shared = read_judged(spark, out, name, SHARED).select(*df.columns, "rule").distinct()
+        holders = shared.groupBy(*key).agg(F.count(F.lit(1)).alias("_holders"))
+        judged = shared.join(holders, list(key), "left").withColumn(
+            "rule",
+            F.when(F.col("_holders") > 1, F.lit("duplicate_key")).otherwise(F.col("rule")),
         )
-    return Split(
-        Tables.from_mapping(clean), quarantined, union_all(summaries), t, all_marked, parents
-    )
+        write_judged(judged, name, out)
 
-
-def write_split(split: Split, folder: str) -> DataFrame:
-    """Write clean tables and quarantined rows under a new folder.
-
-    Each table's rule marking runs once: it is persisted (memory, spilling to
-    disk) for the two writes, and the summary is counted from the written
-    files and the input.
-    """
-    # Each parent's key set serves several child tables: keep it for the whole run.
-    for keys in split.parent_keys.values():
-        keys.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parts = _write_tables(split, folder)
-    finally:
-        for keys in split.parent_keys.values():
-            keys.unpersist()
-    return union_all(parts)
-
-
-def _write_tables(split: Split, folder: str) -> list[DataFrame]:
-    """Write each table's clean and quarantined rows; return its summary row."""
-    spark = split.summary.sparkSession
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        list(pool.map(split, TABLE_NAMES))
     parts = []
-    for name, df in split.clean.items():
-        clean_path = os.path.join(folder, "clean", f"{name}.parquet")
-        held_path = os.path.join(folder, "quarantine", f"{name}.parquet")
-        marked = split.marked[name].persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            marked.filter(F.col("rule").isNull()).select(*df.columns).write.mode(
-                "errorifexists"
-            ).parquet(clean_path)
-            marked.filter(F.col("rule").isNotNull()).select(
-                F.lit(name).alias("table_name"), "rule", *df.columns
-            ).write.mode("errorifexists").parquet(held_path)
-        finally:
-            marked.unpersist()
-        n_clean = spark.read.parquet(clean_path).agg(F.count(F.lit(1))).scalar()
-        n_held = spark.read.parquet(held_path).agg(F.count(F.lit(1))).scalar()
+    for name, df in t.items():
+        counts = judged_counts(spark, out, name, "rows_clean", "rows_quarantined")
+        rows_in = df.agg(F.count(F.lit(1))).scalar()
+        dropped = F.col("rows_in") - F.col("rows_clean") - F.col("rows_quarantined")
         parts.append(
-            split.inputs.get(name)
-            .agg(F.count(F.lit(1)).alias("rows_in"))
-            .select(
-                F.lit(name).alias("table_name"),
-                "rows_in",
-                n_clean.alias("rows_clean"),
-                n_held.alias("rows_quarantined"),
-                (F.col("rows_in") - n_clean - n_held).alias("copies_dropped"),
+            counts.withColumn("rows_in", rows_in).select(
+                "table_name", "rows_in", "rows_clean", "rows_quarantined",
+                dropped.alias("copies_dropped"),
             )
         )
-    return parts
+    return union_all(parts)
 
 
 def _quarantine_sql() -> str:

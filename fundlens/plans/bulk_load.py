@@ -3,177 +3,109 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.functions import derived_tier, owner_count
 from fundlens.operators.integrity import (
-    any_null,
     apply_participation,
-    bad_tier,
     check_violation_sql,
     length_violation_sql,
-    over_limit_column,
     reference_violation_sql,
     union_all,
 )
+from fundlens.plans.judged import (
+    KEPT,
+    SHARED,
+    TABLES_AT_ONCE,
+    flag_shared,
+    judged_counts,
+    kept_tables,
+    read_judged,
+    row_rule,
+    write_judged,
+)
 from fundlens.plans.storage import path_exists
-from fundlens.schema import KEYS, LOAD_ORDER, REFERENCES, SCHEMAS, Tables, limits_of
-
+from fundlens.schema import KEYS, LOAD_ORDER, REFERENCES, SCHEMAS, Tables
 
-def _count(df: DataFrame, alias: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(alias))
+COUNTED = "counted_volunteers.parquet"
+# The order in which a row's broken rules are named. Shared keys are settled last.
+RULE_ORDER = ("length", "null_key", "foreign_key", "tier", "owner")
 
 
 def bulk_load_with_rules(t: Tables, out: str) -> DataFrame:
-    """Load the tables in parent-first order into ``out`` and report per-table counts.
-
-    A row is rejected, first rule named, for 'length', 'null_key',
-    'duplicate_key' (its key already loads from another row: of copies, one
-    loads), 'foreign_key' (a non-NULL reference naming no *loaded* parent, so
-    children of rejected parents fail too), 'tier' (donors) or 'owner'
-    (incurs). Volunteers load with their stored counter and a derived tier,
-    and each loaded enrolment then raises the counter by one.
-
-    Each loaded table is written to ``out/loaded`` and read back before its
-    children are checked, so every step starts from a short plan; rejected
-    rows go to ``out/rejected`` with table, rule and ``copies``, the number of
-    identical input rows the record stands for.
+    """Load the tables, parents first, into the new folder ``out`` and count their rows.
+
+    A row is rejected, first rule named, for 'length', 'null_key', 'foreign_key' (a
+    non-NULL reference naming no *loaded* parent, so children of rejected parents
+    fail too), 'tier' (donors) or 'owner' (incurs). Of the rows that pass and share a
+    key one loads; the others are rejected for 'duplicate_key'. Volunteers load with
+    their stored counter, which each loaded enrolment then raises by one, and a
+    derived tier. ``loaded_tables`` reads the result.
     """
     spark = t.campaigns.sparkSession
     if path_exists(spark, out):
         raise FileExistsError(out)
+    children = [n for n in LOAD_ORDER if any(ref.table == n for ref in REFERENCES)]
+    parents = [n for n in LOAD_ORDER if n not in children]
     loaded: dict[str, DataFrame] = {}
-    summaries = []
-
-    def target(kind: str, name: str) -> str:
-        return os.path.join(out, kind, f"{name}.parquet")
 
-    for name in LOAD_ORDER:
-        df = t.get(name)
-        cols = df.columns
-        key = KEYS.get(name)
-        pre = []
-        if limits_of(name):
-            pre.append((over_limit_column(name).isNotNull(), "length"))
+    def load(name: str) -> None:
+        df, key = t.get(name), KEYS.get(name)
+        rows = row_rule(flag_shared(df, key) if key else df, name, loaded, RULE_ORDER)
         if key:
-            pre.append((any_null(key), "null_key"))
-        marked = df.withColumn("_rule", _first(pre)).withColumn("copies", F.lit(1).cast("bigint"))
+            rows = rows.withColumn("shared", F.col("shared") & F.col("rule").isNull())
+        write_judged(rows, name, out)
         if key:
-            eligible = marked.filter(F.col("_rule").isNull()).select(*cols)
-            marked = marked.filter(F.col("_rule").isNotNull()).unionByName(
-                _one_per_key(eligible, key)
-            )
-        post = []
-        for i, ref in enumerate(r for r in REFERENCES if r.table == name):
-            flag = f"_ok{i}"
-            parents = loaded[ref.parent].select(
-                F.col(ref.key).alias(ref.column), F.lit(True).alias(flag)
-            ).distinct()
-            marked = marked.join(parents, ref.column, "left")
-            post.append((F.col(ref.column).isNotNull() & F.col(flag).isNull(), "foreign_key"))
-        if name == "donors":
-            post.append((bad_tier(F.col("tier")), "tier"))
-        if name == "incurs":
-            post.append((owner_count("location", "campaign_id", "employee_id") != 1, "owner"))
-        if post:
-            marked = marked.withColumn("_rule", F.coalesce(F.col("_rule"), _first(post)))
-        marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
-        good = marked.filter(F.col("_rule").isNull()).select(*cols)
-        if name == "volunteers":
-            good = good.withColumn("tier", derived_tier(F.col("num_participated_in")))
-        bad = marked.filter(F.col("_rule").isNotNull()).select(
-            F.lit(name).alias("table_name"), F.col("_rule").alias("rule"), *cols, "copies"
-        )
-        stage = "staged" if name == "volunteers" else "loaded"
-        good.write.mode("errorifexists").parquet(target(stage, name))
-        bad.write.mode("errorifexists").parquet(target("rejected", name))
-        marked.unpersist()
-        loaded[name] = spark.read.schema(df.schema).parquet(target(stage, name))
+            shared = read_judged(spark, out, name, SHARED).select(*df.columns)
+            write_judged(_one_per_key(shared, key), name, out)
+
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        list(pool.map(load, parents))
+        loaded.update({n: read_judged(spark, out, n, KEPT) for n in parents})
+        list(pool.map(load, children))
     volunteers = apply_participation(
-        loaded["volunteers"], loaded["participates_in"], loaded["campaigns"]
+        loaded["volunteers"], read_judged(spark, out, "participates_in", KEPT), loaded["campaigns"]
+    )
+    volunteers.write.parquet(os.path.join(out, COUNTED))
+    counts = union_all(
+        [judged_counts(spark, out, name, "rows_loaded", "rows_rejected") for name in LOAD_ORDER]
+    )
+    offered = F.col("rows_loaded") + F.col("rows_rejected")
+    return counts.select(
+        "table_name", offered.alias("rows_offered"), "rows_loaded", "rows_rejected"
     )
-    volunteers.write.mode("errorifexists").parquet(target("loaded", "volunteers"))
-    for name in LOAD_ORDER:
-        n_loaded = _count(spark.read.parquet(target("loaded", name)), "rows_loaded")
-        n_bad = (
-            spark.read.parquet(target("rejected", name))
-            .agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint"))
-            .scalar()
-        )
-        summaries.append(
-            n_loaded.select(
-                F.lit(name).alias("table_name"),
-                (F.col("rows_loaded") + n_bad).alias("rows_offered"),
-                "rows_loaded",
-                n_bad.alias("rows_rejected"),
-            )
-        )
-    return union_all(summaries)
+
+
+def loaded_tables(spark: SparkSession, out: str) -> Tables:
+    """The tables of a finished load, volunteers with their raised counters."""
+    volunteers = spark.read.schema(SCHEMAS["volunteers"]).parquet(os.path.join(out, COUNTED))
+    return kept_tables(spark, out).with_tables(volunteers=volunteers)
 
 
 def _one_per_key(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """Rows judged for 'duplicate_key': one row loads per key, the others are rejected.
-
-    Keys held by one row are found from a count over the key columns alone,
-    and their rows load as they are; with few repeated keys that set is small
-    and adaptive execution broadcasts it. Rows of repeated keys first collapse
-    identical copies into one row with a ``copies`` count (map-side, so a row
-    repeated many times is reduced before the shuffle); the smallest row of
-    each key in column order (NULLs first), found with a ``min`` aggregate
-    that also combines map-side, loads, and every other distinct row plus the
-    extra copies of the loading row are rejected with their counts. No key's
-    rows are ever gathered into one task or list.
+    """The smallest row of each key, in column order with NULLs first, and the refused rest.
+
+    Copies first collapse into one row with their number, before the shuffle, and the
+    smallest row is found by a ``min`` aggregate, so no key's rows are ever gathered
+    in one task.
     """
     cols = rows.columns
-    rest = [c for c in cols if c not in key]
-    if not rest:
-        # The key is the whole row: each distinct row loads once, copies are rejected.
-        counted = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-        loads = counted.select(
-            *cols, F.lit(None).cast("string").alias("_rule"), F.lit(1).cast("bigint").alias("copies")
-        )
-        extra = counted.filter(F.col("copies") > 1).select(
-            *cols, F.lit("duplicate_key").alias("_rule"), (F.col("copies") - 1).alias("copies")
-        )
-        return loads.unionByName(extra)
-    repeated = (
-        rows.groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("_holders"))
-        .filter(F.col("_holders") > 1)
-        .select(*key, F.lit(True).alias("_repeated"))
-    )
-    flagged = rows.join(repeated, list(key), "left")
-    single = flagged.filter(F.col("_repeated").isNull()).select(
-        *cols, F.lit(None).cast("string").alias("_rule"), F.lit(1).cast("bigint").alias("copies")
-    )
-    counted = (
-        flagged.filter(F.col("_repeated"))
-        .select(*cols)
-        .groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
-    row = F.struct(*rest)
+    counted = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    row = F.struct(*cols)
     winners = counted.groupBy(*key).agg(F.min(row).alias("_winner"))
-    judged = counted.join(winners, list(key)).withColumn("_wins", row.eqNullSafe(F.col("_winner")))
-    loads = judged.filter(F.col("_wins")).select(
-        *cols, F.lit(None).cast("string").alias("_rule"), F.lit(1).cast("bigint").alias("copies")
-    )
-    extra = judged.filter(~F.col("_wins") | (F.col("copies") > 1)).select(
-        *cols,
-        F.lit("duplicate_key").alias("_rule"),
-        F.when(F.col("_wins"), F.col("copies") - 1).otherwise(F.col("copies")).alias("copies"),
-    )
-    return single.unionByName(loads).unionByName(extra)
+    wins = row.eqNullSafe(F.col("_winner"))
 
+    def record(rule, copies):
+        return F.struct(F.lit(rule).cast("string").alias("rule"), copies.alias("copies"))
 
-def _first(checks):
-    rule = None
-    for cond, name in checks:
-        rule = F.when(cond, F.lit(name)) if rule is None else rule.when(cond, F.lit(name))
-    return rule if rule is not None else F.lit(None).cast("string")
+    loads = F.when(wins, record(None, F.lit(1).cast("long")))
+    others = record("duplicate_key", F.col("_n") - F.when(wins, 1).otherwise(0))
+    judged = counted.join(winners, list(key)).select(
+        *cols, F.explode(F.array(loads, others)).alias("_v")
+    )
+    return judged.where("_v.copies > 0").select(*cols, "_v.rule", "_v.copies")
 
 
 def _bulk_load_sql() -> str:
@@ -184,15 +116,12 @@ def _bulk_load_sql() -> str:
         if key:
             eligible += " AND " + " AND ".join(f"{c} IS NOT NULL" for c in key)
             order = ", ".join(f"{f} ASC NULLS FIRST" for f in SCHEMAS[name].fieldNames())
-            ranked = (
-                f"SELECT *, ROW_NUMBER() OVER (PARTITION BY {', '.join(key)} ORDER BY {order}) "
-                f"AS rn FROM {name} WHERE {eligible}"
-            )
-            rows = f"SELECT * FROM ({ranked}) d WHERE rn = 1"
+            number = f"ROW_NUMBER() OVER (PARTITION BY {', '.join(key)} ORDER BY {order})"
         else:
-            rows = f"SELECT * FROM {name} d WHERE {eligible}"
+            number = "1"
         keep = f"NOT ({reference_violation_sql(name, 'd', '_loaded')}) AND NOT ({check_violation_sql(name)})"
-        loaded.append(f"{name}_loaded AS ({rows} AND {keep})")
+        ranked = f"SELECT *, {number} AS rn FROM {name} d WHERE {eligible} AND {keep}"
+        loaded.append(f"{name}_loaded AS (SELECT * FROM ({ranked}) WHERE rn = 1)")
     counts = "\nUNION ALL\n".join(
         f"SELECT '{name}' AS table_name, (SELECT COUNT(*) FROM {name}) AS rows_offered, "
         f"(SELECT COUNT(*) FROM {name}_loaded) AS rows_loaded, "
@@ -203,6 +132,6 @@ def _bulk_load_sql() -> str:
 
 
 # The per-table counts of the bulk load, in plain SQL: each table keeps one
-# row per key among rows within their length limits, and its references must
+# row per key among the rows that pass all other rules, and its references must
 # name loaded parent rows.
 BULK_LOAD_WITH_RULES_SQL = _bulk_load_sql()

@@ -3,28 +3,29 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.operators.integrity import apply_participation, union_all
-from fundlens.operators.writes import enrol_volunteers
+from fundlens.operators.writes import judge_enrolments
 from fundlens.plans.storage import path_exists, write_marker
-from fundlens.schema import SCHEMAS, Tables
+from fundlens.schema import Tables
 
-PAIR_SCHEMA = SCHEMAS["participates_in"]
+OUTCOME = "volunteer_id bigint, campaign_id bigint, accepted boolean"
+COUNTS = "batch bigint, accepted bigint, rejected bigint"
 
 
 def replay_enrolments(t: Tables, log: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Apply the batches of ``log`` (volunteer_id, campaign_id, batch) in batch order.
 
-    Each batch passes the enrolment rules against the state left by the
-    batches before it. After a batch its accepted pairs and outcome counts
-    are written under ``folder`` and a commit marker is created; a rerun
-    skips committed batches, so a stop after any batch resumes without
-    applying a batch twice. Only accepted pairs are stored per batch: the
-    enrolment state is the starting table plus all committed pairs, and the
-    counters follow from one aggregate over them.
+    Each batch passes the enrolment rules against the state left by the batches
+    before it. Its judged pairs are written under ``folder``, then a commit marker;
+    a rerun skips committed batches, so a stop after any batch resumes without
+    applying a batch twice. Parents do not change during a replay, so a pair that
+    an earlier batch named is refused now, whether it was accepted then or not. One
+    pass over the log finds these pairs, and no batch reads those before it again.
 
     Returns (final volunteers, per-batch accepted and rejected counts).
     """
@@ -33,41 +34,45 @@ def replay_enrolments(t: Tables, log: DataFrame, folder: str) -> tuple[DataFrame
     if None in found:
         raise ValueError("every row of the log needs a batch number")
     batches = sorted(found)
-    for b in batches:
-        marker = os.path.join(folder, f"_committed_{b}")
-        if path_exists(spark, marker):
-            continue
-        accepted_so_far = _committed_pairs(spark, folder, batches, upto=b)
-        state = t.with_tables(
-            participates_in=t.participates_in.unionByName(accepted_so_far),
-            volunteers=apply_participation(t.volunteers, accepted_so_far, t.campaigns),
+    if not batches:
+        return t.volunteers, spark.createDataFrame([], COUNTS)
+    open_batches = [b for b in batches if not path_exists(spark, _marker(folder, b))]
+    if open_batches:
+        pairs = log.groupBy("volunteer_id", "campaign_id").agg(
+            F.min("batch").alias("first"), F.collect_set("batch").alias("batches")
         )
-        result = enrol_volunteers(state, log.filter(F.col("batch") == b))
-        outcome = result.outcome
-        batch_dir = os.path.join(folder, f"batch={b}")
-        outcome.filter("accepted").select("campaign_id", "volunteer_id").write.mode(
-            "overwrite"
-        ).parquet(os.path.join(batch_dir, "accepted"))
-        outcome.agg(
-            F.lit(b).cast("bigint").alias("batch"),
-            F.count(F.when(F.col("accepted"), 1)).alias("accepted"),
-            F.count(F.when(~F.col("accepted"), 1)).alias("rejected"),
-        ).write.mode("overwrite").parquet(os.path.join(batch_dir, "counts"))
-        write_marker(spark, marker, str(b))
-    pairs = _committed_pairs(spark, folder, batches, upto=None)
-    volunteers = apply_participation(t.volunteers, pairs, t.campaigns)
-    counts = union_all(
-        [spark.read.parquet(os.path.join(folder, f"batch={b}", "counts")) for b in batches]
-    ) if batches else spark.createDataFrame([], "batch bigint, accepted bigint, rejected bigint")
-    return volunteers, counts
+        staged = os.path.join(folder, f"staged-{uuid.uuid4().hex}")
+        pairs.select(
+            "volunteer_id", "campaign_id", "first", F.explode("batches").alias("batch")
+        ).where(F.col("batch") >= open_batches[0]).write.partitionBy("batch").parquet(staged)
+        waiting = spark.read.parquet(staged)
+    for b in open_batches:
+        own = waiting.where(F.col("batch") == b)
+        judged = judge_enrolments(t, own.where(F.col("first") == b)).select(
+            "volunteer_id", "campaign_id", F.col("_rule").isNull().alias("accepted")
+        )
+        again = own.where(F.col("first") < b).select(
+            "volunteer_id", "campaign_id", F.lit(False).alias("accepted")
+        )
+        judged.union(again).write.mode("overwrite").parquet(_outcome(folder, b))
+        write_marker(spark, _marker(folder, b), str(b))
+    outcomes = union_all(
+        [
+            spark.read.schema(OUTCOME).parquet(_outcome(folder, b)).withColumn(
+                "batch", F.lit(b).cast("bigint")
+            )
+            for b in batches
+        ]
+    )
+    counts = outcomes.groupBy("batch").agg(
+        F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")
+    )
+    return apply_participation(t.volunteers, outcomes.where("accepted"), t.campaigns), counts
+
+
+def _marker(folder: str, batch: int) -> str:
+    return os.path.join(folder, f"_committed_{batch}")
 
 
-def _committed_pairs(spark, folder: str, batches: list, upto) -> DataFrame:
-    paths = [
-        os.path.join(folder, f"batch={b}", "accepted")
-        for b in batches
-        if (upto is None or b < upto) and path_exists(spark, os.path.join(folder, f"_committed_{b}"))
-    ]
-    if not paths:
-        return spark.createDataFrame([], PAIR_SCHEMA)
-    return spark.read.schema(PAIR_SCHEMA).parquet(*paths)
+def _outcome(folder: str, batch: int) -> str:
+    return os.path.join(folder, f"batch={batch}", "outcome")

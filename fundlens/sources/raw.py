@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.operators.integrity import over_limit_column, union_all
+from fundlens.plans.judged import TABLES_AT_ONCE, judged_counts, write_judged
 from fundlens.plans.storage import path_exists
 from fundlens.schema import SCHEMAS, TABLE_NAMES, Tables, limits_of
 from fundlens.sources.parquet import read_table, table_path
@@ -45,38 +45,28 @@ def load_raw_tables(spark: SparkSession, path: str, out: str) -> DataFrame:
     """Read the twelve tables with their declared schemas; quarantine over-limit rows.
 
     Every file is checked against the declared schema first and a mismatch
-    fails the job. Loaded rows go to ``out/loaded/<table>.parquet``; rows with
-    a value over its limit go to ``out/quarantine/<table>.parquet`` with the
-    table and the first offending column named. Returns per table rows_read,
-    rows_loaded and rows_quarantined, counted from what was written.
+    fails the job. Each table is then read and written once, as a judged table
+    in which rows with a value over its limit are refused, with the table and
+    the first such column named. Returns per table rows_read, rows_loaded and
+    rows_quarantined, counted from what was written.
     """
     if path_exists(spark, out):
         raise FileExistsError(out)
     for name in TABLE_NAMES:
         check_schema(spark, path, name)
-    summaries = []
-    for name in TABLE_NAMES:
-        df = read_table(spark, path, name)
-        marked = df.withColumn("_over", over_limit_column(name))
-        loaded = marked.filter(F.col("_over").isNull()).drop("_over")
-        held = marked.filter(F.col("_over").isNotNull()).select(
-            F.lit(name).alias("table_name"), F.col("_over").alias("column_name"), *df.columns
-        )
-        loaded_path = os.path.join(out, "loaded", f"{name}.parquet")
-        held_path = os.path.join(out, "quarantine", f"{name}.parquet")
-        loaded.write.mode("errorifexists").parquet(loaded_path)
-        held.write.mode("errorifexists").parquet(held_path)
-        n_loaded = spark.read.parquet(loaded_path).agg(F.count(F.lit(1)).alias("rows_loaded"))
-        n_held = spark.read.parquet(held_path).agg(F.count(F.lit(1))).scalar()
-        summaries.append(
-            n_loaded.select(
-                F.lit(name).alias("table_name"),
-                (F.col("rows_loaded") + n_held).alias("rows_read"),
-                "rows_loaded",
-                n_held.alias("rows_quarantined"),
-            )
-        )
-    return union_all(summaries)
+
+    def load(name: str) -> None:
+        too_long = over_limit_column(name).isNotNull() if limits_of(name) else F.lit(False)
+        rows = read_table(spark, path, name).withColumn("rule", F.when(too_long, "length"))
+        write_judged(rows, name, out)
+
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        list(pool.map(load, TABLE_NAMES))
+    counts = union_all(
+        [judged_counts(spark, out, n, "rows_loaded", "rows_quarantined") for n in TABLE_NAMES]
+    )
+    read = F.col("rows_loaded") + F.col("rows_quarantined")
+    return counts.select("table_name", read.alias("rows_read"), "rows_loaded", "rows_quarantined")
 
 
 def save_tables_snapshot(t: Tables, folder: str) -> DataFrame:

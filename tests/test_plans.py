@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fundlens_frames import make_tables, spark_rows
 from fundlens import jobs
 from fundlens.operators import integrity, reports, summaries
-from fundlens.plans import audit, bulk_load, replay
+from fundlens.plans import audit, bulk_load, judged, replay
 from fundlens.schema import SCHEMAS, TABLE_NAMES
 from fundlens.sources import raw
 from fundlens.sources.parquet import load_tables
@@ -57,7 +57,7 @@ def test_load_raw_sets_aside_long_values(spark, scratch_dir):
     raw.save_tables_snapshot(t, src)
     summary = {r.table_name: tuple(r)[1:] for r in raw.load_raw_tables(spark, src, os.path.join(scratch_dir, "o")).collect()}
     assert summary["campaigns"] == (2, 1, 1)
-    held = spark.read.parquet(os.path.join(scratch_dir, "o", "quarantine", "campaigns.parquet"))
+    held = judged.read_judged(spark, os.path.join(scratch_dir, "o"), "campaigns", judged.REFUSED)
     assert [(r.table_name, r.column_name, r.campaign_id) for r in held.collect()] == [
         ("campaigns", "name", 2)
     ]
@@ -65,27 +65,31 @@ def test_load_raw_sets_aside_long_values(spark, scratch_dir):
 
 def test_quarantine_accounts_for_every_row(spark, small_dir, scratch_dir):
     t = load_tables(spark, small_dir)
-    split = audit.quarantine_invalid_rows(t)
-    summary = audit.write_split(split, os.path.join(scratch_dir, "q")).collect()
+    summary = audit.quarantine_invalid_rows(t, os.path.join(scratch_dir, "q")).collect()
     assert len(summary) == 12
     for r in summary:
         assert r.rows_in == r.rows_clean + r.rows_quarantined + r.copies_dropped
 
 
-def test_quarantine_rules_on_hand_built_rows(spark):
+def test_quarantine_rules_on_hand_built_rows(spark, scratch_dir):
     t = make_tables(
         spark,
         campaigns=[_campaign(1), _campaign(1), _campaign(2), _campaign(2, "other")],
-        funds=[_deposit(1, 1), _deposit(2, 9), _deposit(3, None, 5)],
+        funds=[_deposit(1, 1), _deposit(2, 9), _deposit(3, None, 5)] + [_deposit(None, 9)] * 3,
         donors=[(5, "d", None, "gold")],
     )
-    split = audit.quarantine_invalid_rows(t)
-    held = {(r.table_name, r.rule) for name, df in split.quarantined.items() for r in df.collect()}
+    out = os.path.join(scratch_dir, "q")
+    summary = {r.table_name: tuple(r)[1:] for r in audit.quarantine_invalid_rows(t, out).collect()}
+    assert summary["campaigns"] == (4, 1, 2, 1) and summary["funds"] == (6, 2, 2, 2)
+    refused = [judged.read_judged(spark, out, name, judged.REFUSED) for name in TABLE_NAMES]
+    held = {(r.table_name, r.rule) for df in refused for r in df.collect()}
+    assert ("funds", "null_key") in held
+    clean = judged.kept_tables(spark, out)
     assert ("campaigns", "duplicate_key") in held
     assert ("funds", "foreign_key") in held and ("donors", "tier") in held
-    assert [r.campaign_id for r in split.clean.campaigns.collect()] == [1]
+    assert [r.campaign_id for r in clean.campaigns.collect()] == [1]
     # A deposit to a campaign that is quarantined still names an input parent.
-    assert {r.deposit_id for r in split.clean.funds.collect()} == {1, 3}
+    assert {r.deposit_id for r in clean.funds.collect()} == {1, 3}
 
 
 def test_bulk_load_rejects_children_of_rejected_parents(spark, scratch_dir):
@@ -100,7 +104,7 @@ def test_bulk_load_rejects_children_of_rejected_parents(spark, scratch_dir):
                bulk_load.bulk_load_with_rules(t, out).collect()}
     assert summary["campaigns"] == (1, 1)
     assert summary["participates_in"] == (1, 2)
-    loaded = spark.read.parquet(os.path.join(out, "loaded", "volunteers.parquet")).collect()
+    loaded = bulk_load.loaded_tables(spark, out).volunteers.collect()
     assert [(r.num_participated_in, r.tier) for r in loaded] == [(3, "Experienced")]
 
 
@@ -206,7 +210,27 @@ def test_bulk_load_keeps_one_row_per_key_and_counts_copies(spark, scratch_dir):
     summary = {r.table_name: (r.rows_offered, r.rows_loaded, r.rows_rejected) for r in
                bulk_load.bulk_load_with_rules(t, out).collect()}
     assert summary["campaigns"] == (4, 2, 2) and summary["holds"] == (4, 1, 3)
-    loaded = spark.read.parquet(os.path.join(out, "loaded", "campaigns.parquet"))
+    loaded = bulk_load.loaded_tables(spark, out).campaigns
     assert sorted((r.campaign_id, r.name) for r in loaded.collect()) == [(1, "a"), (2, "c2")]
-    rejected = spark.read.parquet(os.path.join(out, "rejected", "holds.parquet")).collect()
+    rejected = judged.read_judged(spark, out, "holds", judged.REFUSED).collect()
     assert [(r.rule, r.copies) for r in rejected] == [("duplicate_key", 3)]
+
+
+def test_bulk_load_takes_the_valid_row_of_a_key(spark, scratch_dir):
+    t = make_tables(
+        spark, campaigns=[_campaign(1)], funds=[_deposit(5, 1, method="z"), _deposit(5, 9, method="a")]
+    )
+    out = os.path.join(scratch_dir, "bulk-valid")
+    summary = {r.table_name: tuple(r)[1:] for r in bulk_load.bulk_load_with_rules(t, out).collect()}
+    assert summary["funds"] == (2, 1, 1)
+    assert [r.campaign_id for r in bulk_load.loaded_tables(spark, out).funds.collect()] == [1]
+    rejected = judged.read_judged(spark, out, "funds", judged.REFUSED).collect()
+    assert [(r.campaign_id, r.rule) for r in rejected] == [(9, "foreign_key")]
+
+
+def test_replay_refuses_a_pair_of_an_earlier_batch(spark, scratch_dir):
+    t = make_tables(spark, campaigns=[_campaign(1)], volunteers=[(1, "v", 0, None, None)])
+    log = spark.createDataFrame([(1, 1, 0), (1, 1, 2), (1, 1, 2)], "campaign_id long, volunteer_id long, batch long")
+    final, counts = replay.replay_enrolments(t, log, os.path.join(scratch_dir, "again"))
+    assert {tuple(r) for r in counts.collect()} == {(0, 1, 0), (2, 0, 1)}
+    assert [r.num_participated_in for r in final.collect()] == [1]
