@@ -21,7 +21,8 @@ from __future__ import annotations
 
 import itertools
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from fundlens.plans.storage import is_file, path_exists
 from fundlens.schema import LENGTH_LIMITS, SCHEMAS, Tables
 
 PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ADAPTIVE_KEY = "spark.sql.adaptive.enabled"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -84,6 +86,35 @@ def run_to_end(
     return writer.start()
 
 
+@contextmanager
+def planned_as_batch(batch: DataFrame) -> Iterator[DataFrame]:
+    """A micro-batch, kept for several uses, whose joins Spark may re-plan as it runs.
+
+    A stream's session has adaptive execution off for the sake of its stateful part,
+    which is already planned when the micro-batch is handed over. What follows is an
+    ordinary query, in which small sides are broadcast by measured size and hot keys split.
+    """
+    conf = batch.sparkSession.conf
+    before = conf.get(ADAPTIVE_KEY)
+    conf.set(ADAPTIVE_KEY, "true")
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+        conf.set(ADAPTIVE_KEY, before)
+
+
+def missing_ids(batch: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """The distinct ids in a column that name no row of ``parent``.
+
+    Only these, as a rule few or none, are joined to the rows of a micro-batch, never
+    the whole parent table.
+    """
+    ids = batch.select(column).where(F.col(column).isNotNull()).distinct()
+    return ids.join(parent.select(column), column, "left_anti")
+
+
 def _batch_path(folder: str, part: str, batch_id: int) -> str:
     return os.path.join(folder, part, f"batch_id={batch_id}")
 
@@ -194,31 +225,28 @@ def stream_deposit_quarantine(
     deposits = read_stream(spark, location, "funds", max_files_per_trigger).dropDuplicates(
         ["deposit_id"]
     )
-    campaigns = t.campaigns.select("campaign_id", F.lit(True).alias("_c"))
-    donors = t.donors.select("donor_id", F.lit(True).alias("_d"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = (
-            batch.join(campaigns, "campaign_id", "left")
-            .join(donors, "donor_id", "left")
-            .withColumn(
-                "rule",
-                F.when(F.col("campaign_id").isNotNull() & F.col("_c").isNull(), "campaign_fk")
-                .when(F.col("donor_id").isNotNull() & F.col("_d").isNull(), "donor_fk")
-                .when(F.length("payment_method") > limit, "length"),
+        with planned_as_batch(batch):
+            no_campaign = missing_ids(batch, "campaign_id", t.campaigns)
+            no_donor = missing_ids(batch, "donor_id", t.donors)
+            checked = (
+                batch.join(no_campaign.withColumn("_c", F.lit(True)), "campaign_id", "left")
+                .join(no_donor.withColumn("_d", F.lit(True)), "donor_id", "left")
+                .select(
+                    *SCHEMAS["funds"].fieldNames(),
+                    F.when(F.col("_c"), "campaign_fk")
+                    .when(F.col("_d"), "donor_fk")
+                    .when(F.length("payment_method") > limit, "length")
+                    .alias("rule"),
+                )
+            )
+            checked.where("rule is null").drop("rule").write.mode("overwrite").parquet(
+                _batch_path(folder, "funds", batch_id)
+            )
+            checked.where("rule is not null").write.mode("overwrite").parquet(
+                _batch_path(folder, "quarantine", batch_id)
             )
-            .drop("_c", "_d")
-        )
-        checked = checked.persist()
-        try:
-            checked.filter(F.col("rule").isNull()).select(*SCHEMAS["funds"].fieldNames()).write.mode(
-                "overwrite"
-            ).parquet(_batch_path(folder, "funds", batch_id))
-            checked.filter(F.col("rule").isNotNull()).select(
-                *SCHEMAS["funds"].fieldNames(), "rule"
-            ).write.mode("overwrite").parquet(_batch_path(folder, "quarantine", batch_id))
-        finally:
-            checked.unpersist()
 
     return run_to_end(deposits, folder, on_batch, available_now)
 
@@ -252,16 +280,17 @@ def stream_participation_counter(
     pairs = read_stream(spark, location, "participates_in", max_files_per_trigger).dropDuplicates(
         ["campaign_id", "volunteer_id"]
     )
-    campaigns = t.campaigns.select("campaign_id")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.join(campaigns, "campaign_id", "left_semi")
-            .groupBy("volunteer_id")
-            .agg(F.count(F.lit(1)).alias("delta"))
-            .write.mode("overwrite")
-            .parquet(_batch_path(folder, "counters", batch_id))
-        )
+        with planned_as_batch(batch):
+            (
+                batch.where("campaign_id is not null")
+                .join(missing_ids(batch, "campaign_id", t.campaigns), "campaign_id", "left_anti")
+                .groupBy("volunteer_id")
+                .agg(F.count(F.lit(1)).alias("delta"))
+                .write.mode("overwrite")
+                .parquet(_batch_path(folder, "counters", batch_id))
+            )
 
     return run_to_end(pairs, folder, on_batch, available_now)
 

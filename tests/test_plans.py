@@ -234,3 +234,22 @@ def test_replay_refuses_a_pair_of_an_earlier_batch(spark, scratch_dir):
     final, counts = replay.replay_enrolments(t, log, os.path.join(scratch_dir, "again"))
     assert {tuple(r) for r in counts.collect()} == {(0, 1, 0), (2, 0, 1)}
     assert [r.num_participated_in for r in final.collect()] == [1]
+
+
+def test_micro_batches_are_planned_adaptively(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "incoming")
+    _drop_file(spark, source, "a", "funds", [_deposit(1, 7), _deposit(2, 8), _deposit(3, None)])
+    t = make_tables(spark, campaigns=[_campaign(7)])
+    seen = []
+
+    def on_batch(batch, batch_id):
+        conf = batch.sparkSession.conf
+        with streams.planned_as_batch(batch):
+            missing = streams.missing_ids(batch, "campaign_id", t.campaigns)
+            plan = missing._jdf.queryExecution().executedPlan().toString()
+            seen.append(("AdaptiveSparkPlan" in plan, [r.campaign_id for r in missing.collect()]))
+        seen.append(conf.get(streams.ADAPTIVE_KEY))
+
+    stream = streams.read_stream(spark, source, "funds").dropDuplicates(["deposit_id"])
+    streams.run_to_end(stream, os.path.join(scratch_dir, "state"), on_batch)
+    assert seen == [(True, [8]), "false"]
