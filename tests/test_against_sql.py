@@ -34,10 +34,6 @@ CASES = [
     (jobs.campaign_state, reports.CAMPAIGN_STATE_SQL),
     (jobs.volunteer_history, reports.VOLUNTEER_HISTORY_SQL),
     (jobs.volunteer_history_by_name, reports.VOLUNTEER_HISTORY_BY_NAME_SQL),
-    (jobs.ongoing_campaigns, reports.ONGOING_CAMPAIGNS_SQL),
-    (jobs.upcoming_events, reports.UPCOMING_EVENTS_SQL),
-    (jobs.past_campaigns, reports.PAST_CAMPAIGNS_SQL),
-    (jobs.past_events, reports.PAST_EVENTS_SQL),
     (jobs.donor_directory, reports.DONOR_DIRECTORY_SQL),
     (jobs.donor_history, reports.DONOR_HISTORY_SQL),
     (jobs.volunteer_directory, reports.VOLUNTEER_DIRECTORY_SQL),
@@ -47,10 +43,8 @@ CASES = [
     (jobs.donor_giving_summary, summaries.DONOR_GIVING_SUMMARY_SQL),
     (jobs.volunteer_tier_drift, summaries.VOLUNTEER_TIER_DRIFT_SQL),
     (jobs.event_staffing, summaries.EVENT_STAFFING_SQL),
-    (jobs.campaign_status, summaries.CAMPAIGN_STATUS_SQL),
     (jobs.volunteer_activity, summaries.VOLUNTEER_ACTIVITY_SQL),
     (jobs.monthly_campaign_inflows, summaries.MONTHLY_CAMPAIGN_INFLOWS_SQL),
-    (jobs.lapsed_donors, summaries.LAPSED_DONORS_SQL),
     (jobs.budget_vs_spend, summaries.BUDGET_VS_SPEND_SQL),
     (jobs.primary_key_violations, integrity.PRIMARY_KEY_VIOLATIONS_SQL),
     (jobs.foreign_key_violations, integrity.FOREIGN_KEY_VIOLATIONS_SQL),
@@ -68,7 +62,23 @@ CASES = [
     (jobs.stream_participation_counter, streams.PARTICIPATION_COUNTER_SQL),
 ]
 
+# Reports that depend on the day, and the moment that their SQL is written for.
+AS_OF = "2025-06-15 12:00:00"
+DATED_CASES = [
+    (jobs.ongoing_campaigns, reports.ONGOING_CAMPAIGNS_SQL),
+    (jobs.upcoming_events, reports.UPCOMING_EVENTS_SQL),
+    (jobs.past_campaigns, reports.PAST_CAMPAIGNS_SQL),
+    (jobs.past_events, reports.PAST_EVENTS_SQL),
+    (jobs.campaign_status, summaries.CAMPAIGN_STATUS_SQL),
+    (jobs.lapsed_donors, summaries.LAPSED_DONORS_SQL),
+]
+
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_job_matches_sql(spark, small_dir, duck, job, sql):
     assert spark_rows(job(spark, small_dir)) == sql_rows(duck, sql)
+
+
+@pytest.mark.parametrize("job, sql", DATED_CASES, ids=[job.__name__ for job, _ in DATED_CASES])
+def test_dated_job_matches_sql(spark, small_dir, duck, job, sql):
+    assert spark_rows(job(spark, small_dir, as_of=AS_OF)) == sql_rows(duck, sql)
