@@ -37,6 +37,12 @@ def bar(amount: Column, scale) -> Column:
     return F.when(units > 0, F.repeat(F.lit("#"), units.cast("int"))).otherwise(F.lit(""))
 
 
+def matched_text(column: str) -> Column:
+    """Text for matching: one space for any white space, none at the ends, no case; NULL if blank."""
+    plain = F.lower(F.trim(F.regexp_replace(column, r"[ \t\r\n]+", " ")))
+    return F.nullif(plain, F.lit(""))
+
+
 def key_text(*cols: str) -> Column:
     """A key's values as decimal text joined by '|' in column order."""
     return F.concat_ws("|", *[F.col(c).cast("string") for c in cols])

@@ -13,8 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlens.operators import insights, integrity, reports, summaries, views
+from fundlens.operators import insights, integrity, people, reports, summaries, views
 from fundlens.plans import audit, bulk_load, catalog
+from fundlens.plans.saved_writes import save_write
 from fundlens.plans.storage import new_folder
 from fundlens.sources import raw
 from fundlens.sources.parquet import load_tables, table_path
@@ -390,3 +391,28 @@ def schedule_clashes(spark: SparkSession, path: str, hours: int = 2) -> DataFram
 def campaign_cash_low_point(spark: SparkSession, path: str) -> DataFrame:
     """When each campaign's balance was lowest and when it first fell below zero."""
     return insights.campaign_cash_low_point(load_tables(spark, path))
+
+
+def post_giving_response(spark: SparkSession, path: str, days: int = 7) -> DataFrame:
+    """What a campaign received just before and just after each website post about it."""
+    updates, posts = _table(spark, path, "updates"), _table(spark, path, "website_posts")
+    return insights.post_giving_response(load_tables(spark, path), updates, posts, days)
+
+
+# ---------------------------------------------------------------- people
+
+
+def merge_double_donors(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Donors registered twice; saves the tables with one record of each to a new folder."""
+    t = load_tables(spark, path)
+    return save_write(t, people.merge_double_donors(t), output or new_folder(spark, "merge"))
+
+
+def constituent_profiles(spark: SparkSession, path: str) -> DataFrame:
+    """One profile per person across donors, volunteers and members."""
+    return people.constituent_profiles(load_tables(spark, path), _table(spark, path, "members"))
+
+
+def donor_renewal_scores(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+    """How likely each past donor is to give again within a year."""
+    return people.donor_renewal_scores(load_tables(spark, path), report_date(spark, as_of))

@@ -238,3 +238,82 @@ SELECT campaign_id, CAST(MIN(balance) AS DECIMAL(26,2)) AS lowest_balance,
        arg_min(day, (balance, day)) AS lowest_day, MIN(day) FILTER (balance < 0) AS first_overdrawn_day
 FROM balances GROUP BY campaign_id
 """
+
+
+def post_giving_response(t: Tables, updates: DataFrame, posts: DataFrame, days: int = 7) -> DataFrame:
+    """Deposits of a campaign in the days before and after each website post about it.
+
+    Each count is the difference of two running totals, read at the ends of a span. The
+    totals run within a campaign's day and then over its days, so neither many posts nor
+    many deposits of one campaign are ever paired with each other.
+    """
+    about = (
+        updates.select("campaign_id", "post_id")
+        .join(posts.filter("posted_time IS NOT NULL").select("post_id", "posted_time"), "post_id")
+        .select("campaign_id", "post_id", "posted_time")
+        .distinct()
+    )
+    posted, span = F.col("posted_time"), F.make_dt_interval(F.lit(days))
+    ends = about.select(
+        "*",
+        F.posexplode(F.array(posted - span, posted, posted + span)).alias("end", "at"),
+        F.lit(0).cast("bigint").alias("gifts"),
+        F.lit(0).cast("decimal(15,2)").alias("given"),
+    )
+    gifts = (
+        deposits(t)
+        .filter("campaign_id IS NOT NULL AND deposit_date IS NOT NULL")
+        .select(
+            "campaign_id",
+            F.col("deposit_date").alias("at"),
+            F.lit(1).cast("bigint").alias("gifts"),
+            F.coalesce("amount", F.lit(0)).cast("decimal(15,2)").alias("given"),
+        )
+    )
+    moments = ends.unionByName(gifts, allowMissingColumns=True).withColumn("day", F.col("at").cast("date"))
+    # An end comes before the deposits of its own moment, which it does not count.
+    so_far = Window.partitionBy("campaign_id", "day").orderBy("at", F.col("end").isNull())
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("campaign_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days_before = (
+        moments.groupBy("campaign_id", "day")
+        .agg(F.sum("gifts").alias("_gifts"), F.sum("given").alias("_given"))
+        .select(
+            "campaign_id", "day",
+            F.sum("_gifts").over(earlier).alias("_gifts"), F.sum("_given").over(earlier).alias("_given"),
+        )
+    )
+    at_ends = (
+        moments.withColumns({"gifts": F.sum("gifts").over(so_far), "given": F.sum("given").over(so_far)})
+        .filter("end IS NOT NULL")
+        .join(days_before, ["campaign_id", "day"], "left")
+    )
+
+    def between(first: int, column: str):
+        total = F.col(column) + F.coalesce(f"_{column}", F.lit(0))
+        return F.sum(F.when(F.col("end") == first + 1, total).when(F.col("end") == first, -total))
+
+    return at_ends.groupBy("campaign_id", "post_id", "posted_time").agg(
+        between(0, "gifts").alias("gifts_before"),
+        between(0, "given").cast("decimal(25,2)").alias("given_before"),
+        between(1, "gifts").alias("gifts_after"),
+        between(1, "given").cast("decimal(25,2)").alias("given_after"),
+    )
+
+
+POST_GIVING_RESPONSE_SQL = """
+WITH about AS (
+    SELECT DISTINCT u.campaign_id, u.post_id, p.posted_time
+    FROM updates u JOIN website_posts p ON p.post_id = u.post_id WHERE p.posted_time IS NOT NULL
+),
+near AS (
+    SELECT a.*, f.deposit_id, f.amount, f.deposit_date < a.posted_time AS before
+    FROM about a LEFT JOIN (SELECT DISTINCT * FROM funds) f ON f.campaign_id = a.campaign_id
+     AND f.deposit_date >= a.posted_time - INTERVAL 7 DAY AND f.deposit_date < a.posted_time + INTERVAL 7 DAY
+)
+SELECT campaign_id, post_id, posted_time, COUNT(deposit_id) FILTER (before) AS gifts_before,
+       CAST(COALESCE(SUM(amount) FILTER (before), 0) AS DECIMAL(25,2)) AS given_before,
+       COUNT(deposit_id) FILTER (NOT before) AS gifts_after,
+       CAST(COALESCE(SUM(amount) FILTER (NOT before), 0) AS DECIMAL(25,2)) AS given_after
+FROM near GROUP BY campaign_id, post_id, posted_time
+"""
