@@ -1,7 +1,7 @@
 """Benchmark passages inside documents, found by latent semantic retrieval.
 
 Word weights come from all passages of the corpus. A randomised singular value
-decomposition, spread over the benchmark's passages, gives a small space in which each
+decomposition, spread over the benchmark's passages, gives small spaces in which each
 window of a document is compared with every passage by cosine. Windows that come close
 are then aligned with the passage word by word, and checked for its answer, its last
 sentence, so that reworded copies count and chance resemblance does not.
@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.llm.texts import slices, text_function
@@ -118,9 +118,10 @@ def noise(term: np.ndarray, rank: int) -> np.ndarray:
     return ((mixed >> np.uint64(40)).astype(np.float32) / 2**23 - 1).astype(np.float32)
 
 
-def passage_rows(column: pa.Array, weights: np.ndarray):
+def passage_rows(words: pa.Array, weights: np.ndarray):
     """The non-zero cells of the TF-IDF matrix of some passages: passage, term and value."""
-    hashes, lengths = word_hashes(column)
+    lengths = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+    hashes = words.flatten().to_numpy().view(np.uint64)
     keys = np.repeat(np.arange(len(lengths)), lengths) << TERM_BITS | terms(hashes)
     keys, times = np.unique(keys, return_counts=True)
     passage, term = keys >> TERM_BITS, keys & ((1 << TERM_BITS) - 1)
@@ -129,59 +130,83 @@ def passage_rows(column: pa.Array, weights: np.ndarray):
     return passage, term, value / np.maximum(size, 1e-9)[passage]
 
 
-def latent_space(items: DataFrame, n: int, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The leading right singular vectors of the passages' TF-IDF matrix.
+@dataclass
+class Space:
+    """A latent space with the passages it was fitted to, from the number ``first`` on."""
+
+    first: int
+    row_of_term: np.ndarray
+    axes: np.ndarray
+    points: np.ndarray
+
+
+def latent_spaces(session: SparkSession, words: list[np.ndarray], weights: np.ndarray) -> list[Space]:
+    """The leading right singular vectors of the passages' TF-IDF matrix, in groups.
 
-    Returns the terms that occur in the passages and a row of the space for each. The
-    passages stay spread over the cluster: one job multiplies them with a random matrix,
-    whose orthogonal basis a second job applies from the left; only results of the
-    space's own size come to the driver.
+    A space of lower rank than it has passages would shorten every vector in it, so each
+    group has at most as many passages as its space has axes. The passages are spread
+    over the cluster: one job multiplies them with a random matrix, whose orthogonal
+    bases a second job applies from the left; only results of the spaces' own size come
+    to the driver.
     """
-    rank = min(RANK, n)
+    rank = -(-len(words) // -(-len(words) // RANK))
+    lists = pa.array([w.view(np.int64) for w in words], pa.list_(pa.int64()))
+    items = session.createDataFrame(pa.table({"item": pa.array(range(len(words)), pa.int64()), "words": lists}))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            passage, term, value = passage_rows(batch.column("text"), weights)
+            passage, term, value = passage_rows(batch.column("words"), weights)
             out = np.zeros((batch.num_rows, rank))
             np.add.at(out, passage, noise(term, rank) * value[:, None])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("item"), pa.array(list(out))], ["item", "row"]
+                [batch.column("item"), pa.array(list(out), pa.list_(pa.float64()))], ["item", "row"]
             )
 
-    rows = items.mapInArrow(sketch, "item long, row array<double>").toArrow()
-    basis, _ = np.linalg.qr(np.array(rows.column("row").to_pylist()).reshape(-1, rank))
-    row_of = {item: k for k, item in enumerate(rows.column("item").to_pylist())}
+    rows = items.mapInArrow(sketch, "item long, row array<double>").toArrow().sort_by("item")
+    sketches = pc.list_flatten(rows.column("row")).to_numpy().reshape(-1, rank)
+    bases = [np.linalg.qr(sketches[k : k + rank])[0] for k in range(0, len(words), rank)]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            passage, term, value = passage_rows(batch.column("text"), weights)
-            own = basis[[row_of[i] for i in batch.column("item").to_pylist()]]
-            used, at = np.unique(term, return_inverse=True)
-            out = np.zeros((len(used), basis.shape[1]))
-            np.add.at(out, at, own[passage] * value[:, None])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(used), pa.array(list(out), pa.list_(pa.float64()))], ["term", "row"]
-            )
-
-    parts = items.mapInArrow(apply, "term long, row array<double>").toArrow()
-    term, at = np.unique(parts.column("term").to_numpy(), return_inverse=True)
-    small = np.zeros((len(term), basis.shape[1]))
-    np.add.at(small, at, np.array(parts.column("row").to_pylist()).reshape(-1, basis.shape[1]))
-    left, strength, _ = np.linalg.svd(small, full_matrices=False)
-    return term, left[:, strength > 1e-6 * strength.max(initial=0)].astype(np.float32)
+            passage, term, value = passage_rows(batch.column("words"), weights)
+            item = batch.column("item").to_numpy()[passage]
+            for k in np.unique(item // rank).tolist():
+                mine = item // rank == k
+                used, at = np.unique(term[mine], return_inverse=True)
+                out = np.zeros((len(used), bases[k].shape[1]))
+                np.add.at(out, at, bases[k][item[mine] % rank] * value[mine][:, None])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(used), k)), pa.array(used),
+                     pa.array(list(out), pa.list_(pa.float64()))],
+                    ["space", "term", "row"],
+                )
+
+    parts = items.mapInArrow(apply, "space long, term long, row array<double>").toArrow()
+    spaces = []
+    for k, basis in enumerate(bases):
+        part = parts.filter(pc.equal(parts.column("space"), k))
+        term, at = np.unique(part.column("term").to_numpy(), return_inverse=True)
+        small = np.zeros((len(term), basis.shape[1]))
+        np.add.at(small, at, pc.list_flatten(part.column("row")).to_numpy().reshape(len(at), -1))
+        left, strength, _ = np.linalg.svd(small, full_matrices=False)
+        axes = left[:, strength > 1e-6 * strength.max(initial=0)].astype(np.float32)
+        row_of_term = np.full(1 << TERM_BITS, -1, np.int32)
+        row_of_term[term] = np.arange(len(term))
+        own = words[k * rank : (k + 1) * rank]
+        points = np.stack([project(w, weights, row_of_term, axes) for w in own])
+        spaces.append(Space(k * rank, row_of_term, axes, points))
+    return spaces
 
 
 @dataclass
 class Index:
-    """Benchmark passages in latent space, with what is needed to align them."""
+    """Benchmark passages in latent spaces, with what is needed to align them."""
 
     items: list
     words: list[np.ndarray]
     answers: list[np.ndarray]
     weights: np.ndarray
-    row_of_term: np.ndarray
-    space: np.ndarray
-    points: np.ndarray
+    spaces: list[Space]
 
 
 def last_sentence(text: str) -> str:
@@ -197,24 +222,18 @@ def build_index(items: DataFrame, weights: np.ndarray) -> Index | None:
     words = [w for w in np.split(hashes, np.cumsum(lengths)[:-1]) if len(w)] if len(lengths) else []
     if not words:
         return None
-    session = items.sparkSession
-    numbered = pa.table({"item": pa.array(range(len(words)), pa.int64()), "text": rows.column("text")})
-    term, space = latent_space(session.createDataFrame(numbered), len(words), weights)
-    row_of_term = np.full(1 << TERM_BITS, -1, np.int32)
-    row_of_term[term] = np.arange(len(term))
     texts = rows.column("text").to_pylist()
     answers = [word_hashes(pa.array([last_sentence(t)]))[0] for t in texts]
-    points = np.stack([project(w, weights, row_of_term, space) for w in words])
     names = rows.column("item_id").to_pylist()
-    return Index(names, words, answers, weights, row_of_term, space, points)
+    return Index(names, words, answers, weights, latent_spaces(items.sparkSession, words, weights))
 
 
-def project(words: np.ndarray, weights: np.ndarray, row_of_term: np.ndarray, space: np.ndarray):
+def project(words: np.ndarray, weights: np.ndarray, row_of_term: np.ndarray, axes: np.ndarray):
     """The unit vector of some words in latent space."""
     term, times = np.unique(terms(words), return_counts=True)
     known = row_of_term[term] >= 0
     term, times = term[known], times[known]
-    point = (np.sqrt(times) * weights[term]) @ space[row_of_term[term]]
+    point = (np.sqrt(times) * weights[term]) @ axes[row_of_term[term]]
     return point / max(float(np.linalg.norm(point)), 1e-9)
 
 
@@ -234,29 +253,30 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
 def search(index: Index, words: np.ndarray, lengths: np.ndarray, cosine: float) -> Iterator[tuple]:
     """Passages that windows of some texts come close to: text, item, cosine and both checks."""
     term = terms(words)
-    row = index.row_of_term[term]
-    known = row >= 0
     mass = index.weights[term].astype(np.float64) ** 2
     sums = np.concatenate([[0], np.cumsum(mass)])
-    known_sums = np.concatenate([[0], np.cumsum(np.where(known, mass, 0))])
     counts = np.where(lengths > 0, np.maximum(0, -(-(lengths - WINDOW) // STRIDE)) + 1, 0)
     text = np.repeat(np.arange(len(lengths)), counts)
     begin = np.cumsum(lengths) - lengths
     start = begin[text] + (np.arange(len(text)) - (np.cumsum(counts) - counts)[text]) * STRIDE
     end = np.minimum(start + WINDOW, (begin + lengths)[text])
     size = np.maximum(sums[end] - sums[start], 1e-9)
-    # No cosine exceeds the share of a window's weight that lies on the passages' terms.
-    heavy = np.flatnonzero(known_sums[end] - known_sums[start] >= cosine**2 * size)
     best: dict[tuple[int, int], tuple[float, int]] = {}
-    for some in np.array_split(heavy, max(1, len(heavy) // 512)):
-        at = np.minimum(start[some][:, None] + np.arange(WINDOW), len(words) - 1)
-        inside = (at < end[some][:, None]) & known[at]
-        value = np.where(inside, index.weights[term[at]], 0).astype(np.float32)
-        points = np.einsum("nw,nwk->nk", value, index.space[np.maximum(row[at], 0)])
-        near = points @ index.points.T / np.sqrt(size[some])[:, None]
-        for k, item in zip(*np.nonzero(near >= cosine)):
-            key = int(text[some[k]]), int(item)
-            best[key] = max(best.get(key, (0.0, 0)), (float(near[k, item]), int(start[some[k]])))
+    for space in index.spaces:
+        row = space.row_of_term[term]
+        known = row >= 0
+        known_sums = np.concatenate([[0], np.cumsum(np.where(known, mass, 0))])
+        # No cosine exceeds the share of a window's weight that lies on the passages' terms.
+        heavy = np.flatnonzero(known_sums[end] - known_sums[start] >= cosine**2 * size)
+        for some in np.array_split(heavy, max(1, len(heavy) // 512)):
+            at = np.minimum(start[some][:, None] + np.arange(WINDOW), len(words) - 1)
+            inside = (at < end[some][:, None]) & known[at]
+            value = np.where(inside, index.weights[term[at]], 0).astype(np.float32)
+            points = np.einsum("nw,nwk->nk", value, space.axes[np.maximum(row[at], 0)])
+            near = points @ space.points.T / np.sqrt(size[some])[:, None]
+            for k, item in zip(*np.nonzero(near >= cosine)):
+                key = int(text[some[k]]), space.first + int(item)
+                best[key] = max(best.get(key, (0.0, 0)), (float(near[k, item]), int(start[some[k]])))
     for (k, item), (value, at) in best.items():
         own = index.words[item]
         region = words[

@@ -6,6 +6,7 @@ import json
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fundlens.llm import decontaminate, language, tool_calls, toxicity
@@ -124,6 +125,22 @@ def test_benchmark_passages_are_found_and_others_left_alone(spark):
     assert decontaminate.leaked_passages(table.limit(0), bench).count() == 0
 
 
+def test_passages_of_a_large_benchmark_are_found(spark):
+    # Made-up passages, more than one latent space holds, all copied with some words replaced.
+    rng = random.Random(5)
+    items = [speak(rng, "aa", rng.randint(30, 60)) for _ in range(1500)]
+    copies = [[w if rng.random() < 0.7 else speak(rng, "bb", 1)[0] for w in words] for words in items]
+    docs = [speak(rng, "aa", 40) + words + speak(rng, "aa", 40) for words in copies]
+    frame = lambda rows, name: spark.createDataFrame(
+        [(k, " ".join(words)) for k, words in enumerate(rows)], f"{name} long, text string"
+    )
+    index = next(decontaminate.indexes(frame(docs, "doc_id"), frame(items, "item_id")))
+    hashes, lengths = decontaminate.word_hashes(pa.array([" ".join(words) for words in docs]))
+    hits = decontaminate.search(index, hashes, lengths, 0.4)
+    near = {k for k, item, *_ in hits if index.items[item] == k}
+    assert len(near) >= 0.9 * len(items)
+
+
 def test_tool_calls_are_linked_and_ordered(spark):
     schema = {"type": "object", "required": ["q"], "properties": {"q": {"type": "string"}}}
     # Made-up calls: a chain out of order, a circle, a lone result and broken arguments.
