@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from fundlens.llm.texts import text_function
 
-# Public licence notices as projects print them, by SPDX name.
+# Public licence notices as projects print them, by SPDX name where there is one.
 TEMPLATES = {
+    "All-rights-reserved": "All rights reserved",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without "
     "modification, are permitted provided that the following conditions are met",

@@ -144,6 +144,19 @@ def test_licence_notices(spark, docs):
     assert licenses.rising([3, 1, 2, 5, 4]) in ([1, 2, 3], [1, 2, 4])
 
 
+def test_every_kind_of_licence_line_is_found(spark):
+    lines = {
+        "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+        "All-rights-reserved": "All rights reserved.",
+        "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+        "MIT": "Released under the MIT License.",
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    }
+    rows = [(k, f"All the rooms were reserved. {line}") for k, line in enumerate(lines.values())]
+    found = licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(lines))
+
+
 def test_page_text():
     page = (
         "<title>no</title><p>One<br>two <b>bold</b> &amp; x<p>Next<div hidden>no</div>"
