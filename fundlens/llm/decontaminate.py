@@ -250,8 +250,24 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
+def centres(starts: list[int], length: int) -> Iterator[int]:
+    """Windows around which to align a passage of some length, so that each start is covered.
+
+    Overlapping windows are one stretch, which is aligned once in every ``length`` words.
+    """
+    first = 0
+    for k, start in enumerate(starts):
+        if k + 1 == len(starts) or starts[k + 1] - start >= WINDOW:
+            yield from range(starts[first], start, length)
+            yield start
+            first = k + 1
+
+
 def search(index: Index, words: np.ndarray, lengths: np.ndarray, cosine: float) -> Iterator[tuple]:
-    """Passages that windows of some texts come close to: text, item, cosine and both checks."""
+    """Stretches of some texts that come close to a passage: text, item, cosine and both checks.
+
+    The cosine is that of the text's closest window, the same for all its stretches.
+    """
     term = terms(words)
     mass = index.weights[term].astype(np.float64) ** 2
     sums = np.concatenate([[0], np.cumsum(mass)])
@@ -261,7 +277,7 @@ def search(index: Index, words: np.ndarray, lengths: np.ndarray, cosine: float)
     start = begin[text] + (np.arange(len(text)) - (np.cumsum(counts) - counts)[text]) * STRIDE
     end = np.minimum(start + WINDOW, (begin + lengths)[text])
     size = np.maximum(sums[end] - sums[start], 1e-9)
-    best: dict[tuple[int, int], tuple[float, int]] = {}
+    windows: dict[tuple[int, int], dict[int, float]] = {}
     for space in index.spaces:
         row = space.row_of_term[term]
         known = row >= 0
@@ -271,20 +287,24 @@ def search(index: Index, words: np.ndarray, lengths: np.ndarray, cosine: float)
         for some in np.array_split(heavy, max(1, len(heavy) // 512)):
             at = np.minimum(start[some][:, None] + np.arange(WINDOW), len(words) - 1)
             inside = (at < end[some][:, None]) & known[at]
-            value = np.where(inside, index.weights[term[at]], 0).astype(np.float32)
+            # A word that a window repeats counts as the root of its number, as in the passages.
+            own = np.where(inside, row[at], -1)
+            times = (own[:, :, None] == own[:, None, :]).sum(axis=2)
+            value = np.where(inside, index.weights[term[at]] / np.sqrt(times), 0).astype(np.float32)
             points = np.einsum("nw,nwk->nk", value, space.axes[np.maximum(row[at], 0)])
             near = points @ space.points.T / np.sqrt(size[some])[:, None]
             for k, item in zip(*np.nonzero(near >= cosine)):
                 key = int(text[some[k]]), space.first + int(item)
-                best[key] = max(best.get(key, (0.0, 0)), (float(near[k, item]), int(start[some[k]])))
-    for (k, item), (value, at) in best.items():
+                windows.setdefault(key, {})[int(start[some[k]])] = float(near[k, item])
+    for (k, item), near in windows.items():
         own = index.words[item]
-        region = words[
-            max(begin[k], at - len(own)) : min(begin[k] + lengths[k], at + WINDOW + len(own))
-        ]
-        aligned = common_subsequence(own.tolist(), region.tolist()) / len(own)
-        answered = float(np.isin(index.answers[item], region).mean())
-        yield k, item, value, aligned, answered
+        for at in centres(sorted(near), len(own)):
+            region = words[
+                max(begin[k], at - len(own)) : min(begin[k] + lengths[k], at + WINDOW + len(own))
+            ]
+            aligned = common_subsequence(own.tolist(), region.tolist()) / len(own)
+            answered = float(np.isin(index.answers[item], region).mean())
+            yield k, item, max(near.values()), aligned, answered
 
 
 def leaks_in(index: Index, text: Column, cosine: float, least: float) -> Column:
@@ -295,12 +315,12 @@ def leaks_in(index: Index, text: Column, cosine: float, least: float) -> Column:
     )
 
     def body(column: pa.Array) -> pa.Array:
-        found: list[list[dict]] = [[] for _ in range(len(column))]
+        found: list[dict[int, dict]] = [{} for _ in range(len(column))]
         for k, item, value, aligned, answered in search(index, *word_hashes(column), cosine):
             if aligned >= 0.8 or (aligned >= least and answered >= 0.5):
                 row = {"item": item, "cosine": value, "aligned": aligned, "answered": answered}
-                found[k].append(row)
-        return pa.array(found, pa.list_(kind))
+                found[k][item] = max(found[k].get(item, row), row, key=lambda r: r["aligned"])
+        return pa.array([list(rows.values()) for rows in found], pa.list_(kind))
 
     returns = "array<struct<item:long,cosine:double,aligned:double,answered:double>>"
     return text_function(body, returns)(text)

@@ -141,6 +141,19 @@ def test_passages_of_a_large_benchmark_are_found(spark):
     assert len(near) >= 0.9 * len(items)
 
 
+def test_passage_is_found_behind_a_repeated_fragment(spark):
+    # Made-up words: a fragment of the passage is repeated, a copy with words put in stands far behind.
+    rng = random.Random(6)
+    passage, other = speak(rng, "aa", 50), speak(rng, "bb", 600)
+    copy = [w for k in range(0, 50, 3) for w in [*passage[k : k + 3], *speak(rng, "bb", 1)]]
+    text = passage[:8] * 6 + other[:300] + copy
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(other))], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(passage))], "item_id long, text string")
+    (found,) = decontaminate.leaked_passages(docs, bench).collect()
+    assert (found.doc_id, found.item_id) == (1, 7)
+    assert found.aligned == 1 and found.cosine <= 1.001
+
+
 def test_tool_calls_are_linked_and_ordered(spark):
     schema = {"type": "object", "required": ["q"], "properties": {"q": {"type": "string"}}}
     # Made-up calls: a chain out of order, a circle, a lone result and broken arguments.
