@@ -26,7 +26,7 @@ TERM_BITS = 18
 PASSAGE = 64
 WINDOW, STRIDE = 32, 8
 RANK = 512
-ITEMS_A_SCAN = 2_000
+PIECES_A_SCAN = 2_000
 LETTERS = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint64)
 IN_WORD = np.array([chr(b).isalnum() and b < 128 or b >= 128 for b in range(256)])
 BASE = 0x100000001B3
@@ -132,7 +132,7 @@ def passage_rows(words: pa.Array, weights: np.ndarray):
 
 @dataclass
 class Space:
-    """A latent space with the passages it was fitted to, from the number ``first`` on."""
+    """A latent space with the pieces it was fitted to, from the number ``first`` on."""
 
     first: int
     row_of_term: np.ndarray
@@ -205,17 +205,34 @@ class Index:
     items: list
     words: list[np.ndarray]
     answers: list[np.ndarray]
+    item_of_piece: np.ndarray
     weights: np.ndarray
     spaces: list[Space]
 
 
+def piece_counts(lengths: np.ndarray) -> np.ndarray:
+    """How many pieces passages of some lengths are compared as."""
+    return np.where(lengths <= PASSAGE, 1, -(-lengths // (WINDOW // 2)) - 1)
+
+
+def pieces(words: np.ndarray) -> list[np.ndarray]:
+    """A passage as it is, or overlapping pieces of a window's length if it is long.
+
+    A window is too small a part of a long passage to come close to the whole of it.
+    """
+    if len(words) <= PASSAGE:
+        return [words]
+    starts = np.arange(piece_counts(np.array(len(words)))) * (WINDOW // 2)
+    return [words[k : k + WINDOW] for k in starts]
+
+
 def last_sentence(text: str) -> str:
     parts = [p for p in re.split(r"[.!?\n]+", text) if re.search(r"\w", p)]
     return parts[-1] if parts else ""
 
 
 def build_index(items: DataFrame, weights: np.ndarray) -> Index | None:
-    """An index of passages ``(item_id, text)``, at most a few thousand of them."""
+    """An index of passages ``(item_id, text)``, at most a few thousand pieces of them."""
     rows = items.where("text is not null").select("item_id", "text").distinct().toArrow()
     hashes, lengths = word_hashes(pa.concat_arrays(rows.column("text").chunks or [pa.array([], "string")]))
     rows = rows.filter(pa.array(lengths > 0))
@@ -225,7 +242,10 @@ def build_index(items: DataFrame, weights: np.ndarray) -> Index | None:
     texts = rows.column("text").to_pylist()
     answers = [word_hashes(pa.array([last_sentence(t)]))[0] for t in texts]
     names = rows.column("item_id").to_pylist()
-    return Index(names, words, answers, weights, latent_spaces(items.sparkSession, words, weights))
+    parts = [pieces(w) for w in words]
+    item_of_piece = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+    spaces = latent_spaces(items.sparkSession, [piece for p in parts for piece in p], weights)
+    return Index(names, words, answers, item_of_piece, weights, spaces)
 
 
 def project(words: np.ndarray, weights: np.ndarray, row_of_term: np.ndarray, axes: np.ndarray):
@@ -293,9 +313,10 @@ def search(index: Index, words: np.ndarray, lengths: np.ndarray, cosine: float)
             value = np.where(inside, index.weights[term[at]] / np.sqrt(times), 0).astype(np.float32)
             points = np.einsum("nw,nwk->nk", value, space.axes[np.maximum(row[at], 0)])
             near = points @ space.points.T / np.sqrt(size[some])[:, None]
-            for k, item in zip(*np.nonzero(near >= cosine)):
-                key = int(text[some[k]]), space.first + int(item)
-                windows.setdefault(key, {})[int(start[some[k]])] = float(near[k, item])
+            for k, piece in zip(*np.nonzero(near >= cosine)):
+                key = int(text[some[k]]), int(index.item_of_piece[space.first + piece])
+                found, at_word = windows.setdefault(key, {}), int(start[some[k]])
+                found[at_word] = max(found.get(at_word, 0.0), float(near[k, piece]))
     for (k, item), near in windows.items():
         own = index.words[item]
         for at in centres(sorted(near), len(own)):
@@ -328,9 +349,10 @@ def leaks_in(index: Index, text: Column, cosine: float, least: float) -> Column:
 
 def indexes(docs: DataFrame, benchmark: DataFrame) -> Iterator[Index]:
     """Indexes that cover the whole benchmark, each small enough to send to every task."""
-    n = benchmark.count()
+    count = text_function(lambda column: pa.array(piece_counts(word_hashes(column)[1])), "long")
+    n = benchmark.agg(F.sum(count("text"))).first()[0] or 0
     weights = term_weights(docs) if n else None
-    scans = -(-n // ITEMS_A_SCAN)
+    scans = -(-n // PIECES_A_SCAN)
     for k in range(scans):
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(scans)) == k)
         index = build_index(part, weights)

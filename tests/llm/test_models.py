@@ -154,6 +154,18 @@ def test_passage_is_found_behind_a_repeated_fragment(spark):
     assert found.aligned == 1 and found.cosine <= 1.001
 
 
+def test_long_passages_are_found(spark):
+    # Made-up passages as long as those that reading questions come with, copied word by word.
+    rng = random.Random(7)
+    items = [speak(rng, "aa", n) for n in [65, 100, 300, 500, 800] * 4]
+    docs = [speak(rng, "aa", 50) + words + speak(rng, "aa", 50) for words in items]
+    frame = lambda rows, name: spark.createDataFrame(
+        [(k, " ".join(words)) for k, words in enumerate(rows)], f"{name} long, text string"
+    )
+    found = decontaminate.leaked_passages(frame(docs, "doc_id"), frame(items, "item_id")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(len(items))]
+
+
 def test_tool_calls_are_linked_and_ordered(spark):
     schema = {"type": "object", "required": ["q"], "properties": {"q": {"type": "string"}}}
     # Made-up calls: a chain out of order, a circle, a lone result and broken arguments.
