@@ -40,6 +40,8 @@ ENDS = {
     "option": ({"option"}, {"select"}),
     "body": ({"head"}, {"html"}),
 }
+# Any other tag, and any text, ends an open head.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 TABLE_PARTS = set("caption td th tr thead tbody tfoot".split())
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 MOST_DEEP = 200
@@ -70,6 +72,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag in BLOCKS:
             self.close_up_to({"p"}, {"td", "th", "table", "button"})
         if tag in ENDS:
@@ -91,6 +95,8 @@ class TreeBuilder(HTMLParser):
             self.close_up_to({tag}, {"table"} if tag in TABLE_PARTS else {"td", "th", "table"})
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self.open.pop()
         self.open[-1].children.append(data)
 
 

@@ -167,3 +167,8 @@ def test_page_text():
         "One\ntwo bold & x\n\nNext\n\n- a\n- b\n\n3. x\n\nName   Qty\napple  3\n\nend"
     )
     assert html_text.visible_text("<div>" * 5000 + "deep") == "deep"
+
+
+def test_page_without_end_of_head():
+    for page in ("<head><title>T</title><p>Text", "<html><head><meta charset=utf-8>\n<title>T</title> Text"):
+        assert html_text.visible_text(page) == "Text"
