@@ -19,8 +19,13 @@ from fundlens.llm.texts import text_function
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = set(
-    "head script style template noscript title iframe object svg math select datalist".split()
+    "head script style template noscript title iframe object datalist".split()
 )
+# Parts of drawings and formulas that are not displayed where they stand.
+HIDDEN_INSIDE = {
+    "svg": set("clippath defs desc marker mask metadata pattern symbol".split()),
+    "math": set("annotation annotation-xml mphantom".split()),
+}
 BLOCKS = set(
     "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary "
@@ -53,6 +58,7 @@ class Node:
     shown: bool = True
     start: int = 1
     children: list = field(default_factory=list)
+    attrs: dict = field(default_factory=dict)
 
 
 class TreeBuilder(HTMLParser):
@@ -81,8 +87,11 @@ class TreeBuilder(HTMLParser):
         values = dict(attrs)
         shown = tag not in HIDDEN and "hidden" not in values
         shown = shown and not INVISIBLE.search(values.get("style") or "")
+        for outer, parts in HIDDEN_INSIDE.items():
+            shown = shown and not (tag in parts and any(n.tag == outer for n in self.open))
         first = values.get("start") or "1"
-        node = Node(tag, shown, int(first) if re.fullmatch(r"-?\d{1,9}", first, re.A) else 1)
+        start = int(first) if re.fullmatch(r"-?\d{1,9}", first, re.A) else 1
+        node = Node(tag, shown, start, attrs=values)
         self.open[-1].children.append(node)
         # Beyond a fixed depth elements stand beside each other, so no page is too deep to read.
         if tag not in VOID and len(self.open) < MOST_DEEP:
@@ -129,6 +138,25 @@ class Writer:
         return "".join(self.parts)
 
 
+def inside(node: Node, tags: set[str]) -> list[Node]:
+    """The outermost elements with some tags inside an element."""
+    found = []
+    for child in node.children:
+        if isinstance(child, Node):
+            found += [child] if child.tag in tags else inside(child, tags) if child.shown else []
+    return found
+
+
+def shown_options(select: Node) -> list[Node]:
+    """The chosen option of a drop-down field, or all options of a list field."""
+    options = inside(select, {"option"})
+    size = select.attrs.get("size") or ""
+    if "multiple" in select.attrs or re.fullmatch(r"0*([2-9]|[1-9]\d+)", size, re.A):
+        return [o for o in options if o.shown]
+    chosen = [o for o in options if "selected" in o.attrs]
+    return chosen[-1:] or [o for o in options if "disabled" not in o.attrs][:1]
+
+
 def render(node: Node, out: Writer, exact: bool = False) -> None:
     """Write what an element shows."""
     number = node.start
@@ -139,6 +167,17 @@ def render(node: Node, out: Writer, exact: bool = False) -> None:
             continue
         elif child.tag == "br":
             out.breaks += 1
+        elif child.tag == "select":
+            for k, option in enumerate(shown_options(child)):
+                out.line(int(k > 0))
+                label = option.attrs.get("label")
+                render(Node("option", children=[label]) if label else option, out)
+        elif child.tag == "svg":
+            for label in inside(child, {"text", "foreignobject"}):
+                if label.shown:
+                    out.line(1)
+                    render(label, out)
+                    out.line(1)
         elif child.tag == "table":
             out.line(2)
             for row in table_lines(child):
@@ -182,7 +221,8 @@ def table_lines(table: Node) -> list[str]:
             if isinstance(child, str) and not child.strip() or isinstance(child, Node) and not child.shown:
                 continue
             inner = Writer()
-            render(Node("td", children=[child]) if isinstance(child, str) else child, inner)
+            whole = isinstance(child, str) or child.tag in {"select", "svg"}
+            render(Node("td", children=[child]) if whole else child, inner)
             cells.append(" ".join(inner.text().split()))
         if any(cells):
             grid.append(cells)

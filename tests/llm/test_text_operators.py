@@ -172,3 +172,13 @@ def test_page_text():
 def test_page_without_end_of_head():
     for page in ("<head><title>T</title><p>Text", "<html><head><meta charset=utf-8>\n<title>T</title> Text"):
         assert html_text.visible_text(page) == "Text"
+
+
+def test_page_with_formula_drawing_and_choice():
+    page = (
+        "<p>If <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow><annotation>no</annotation>"
+        "</semantics></math> then <select><option>no<option selected>yes</select> or "
+        "<select><option>first<option>no</select>"
+        "<svg><title>no</title><defs><text>no</text></defs><g>no<text>Label</text></g></svg>end"
+    )
+    assert html_text.visible_text(page) == "If x=1 then yes or first\nLabel\nend"
