@@ -14,12 +14,17 @@ from fundlens.llm import (
     language,
     licenses,
     near_copies,
+    packed_ids,
+    phrases,
     quality,
     token_counts,
     toxicity,
 )
+from fundlens.plans.storage import new_folder
 
 TOKEN_LIMIT = 512
+# The id that ends each document in packed files.
+END_ID = 2
 
 
 def table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -102,3 +107,18 @@ def encode_documents(docs: DataFrame) -> DataFrame:
 def encoded_documents(spark: SparkSession, path: str) -> DataFrame:
     """Every document encoded and decoded again."""
     return encode_documents(table(spark, path, "documents"))
+
+
+def document_phrases(spark: SparkSession, path: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return phrases.collocations(table(spark, path, "documents"))
+
+
+def packed_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Token ids of every document, written to packed files and read back from them."""
+    folder = new_folder(spark, "token-ids")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed_ids.write_ids(table(spark, path, "documents"), folder, vocabulary, END_ID)
+    return packed_ids.read_ids(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )

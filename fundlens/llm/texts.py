@@ -77,3 +77,17 @@ def add_rows(ids: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     """A table of ``size`` rows with each of the given rows added to the row its id names."""
     columns = [np.bincount(ids, rows[:, k], size) for k in range(rows.shape[1])]
     return np.column_stack(columns).astype(np.float32)
+
+
+def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Words of some texts as codes, the text each stands in, and the distinct words.
+
+    Words are what ASCII white space separates. Null texts have none.
+    """
+    lists = pc.ascii_split_whitespace(texts)
+    of_text = pc.list_parent_indices(lists)
+    coded = pc.list_flatten(lists).dictionary_encode()
+    codes = coded.indices.to_numpy(zero_copy_only=False)
+    blank = pc.index(coded.dictionary, pa.scalar("", coded.dictionary.type)).as_py()
+    filled = codes != blank
+    return codes[filled], of_text.to_numpy(zero_copy_only=False)[filled], coded.dictionary
