@@ -30,10 +30,9 @@ MAGIC = b"PACKIDS1"
 TRAILER = struct.Struct("<8sqqqqq")
 # A word in Latin letters, with marks after it: one piece, or two, in the vocabulary's pattern.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-MOST_WORDS = 700_000
-TEXT_BYTES = 8_000_000
-MOST_FILE_BYTES = 512_000_000
-LEAST_FILE_BYTES = 16_000_000
+MOST_WORDS = 400_000
+# Text per file, of which ids take about three quarters. A file is read whole by one task.
+FILE_BYTES = 128_000_000
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -217,15 +216,20 @@ def encoder(source: str) -> WordEncoder:
     return WordEncoder(source)
 
 
-def files_for(docs: DataFrame, text: str) -> int:
-    """How many files to write: enough for the cluster's cores, none too large to read whole."""
+def files_for(docs: DataFrame, text: str, most_bytes: int) -> int:
+    """How many files to write: some for each core, and none with much more than ``most_bytes``."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    return max(1, size // MOST_FILE_BYTES + 1, min(2 * cores, size // LEAST_FILE_BYTES))
+    return 1 + max(size // most_bytes, min(4 * cores, 8 * size // most_bytes))
 
 
 def write_ids(
-    docs: DataFrame, folder: str, vocabulary_file: str, end_id: int, text: str = "text"
+    docs: DataFrame,
+    folder: str,
+    vocabulary_file: str,
+    end_id: int,
+    text: str = "text",
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Encode every text, append ``end_id`` and write the ids to a new folder.
 
@@ -246,7 +250,7 @@ def write_ids(
 
         for batch in batches:
             start = 0
-            for part in slices(batch.column(1), TEXT_BYTES):
+            for part in slices(batch.column(1)):
                 if len(part):
                     ids, lengths = encoder(source).encode(part, end_id)
                     doc_ids = batch.column(0).slice(start, len(part))
@@ -258,7 +262,8 @@ def write_ids(
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
-    ordered = rows.repartitionByRange(files_for(rows, "text"), *order).sortWithinPartitions(*order)
+    files = files_for(rows, "text", file_bytes)
+    ordered = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
     # The text writer passes the bytes of a value on as they are and ends each with a zero byte.
     ordered.mapInArrow(records, "value binary").select(F.col("value").cast("string")).write.option(
         "lineSep", "\0"
@@ -281,7 +286,8 @@ def write_manifest(spark: SparkSession, folder: str) -> None:
         "file", F.conv(F.hex(count), 16, 10).cast("long").alias("n_ids")
     )
     rows, start = [], 0
-    for file, n_ids in sorted(sizes.collect()):
+    number = re.compile(r"part-(\d+)")
+    for file, n_ids in sorted(sizes.collect(), key=lambda x: int(number.match(x[0])[1])):
         rows.append((file, start, n_ids))
         start += n_ids
     manifest = spark.createDataFrame(rows, "file string, start long, n_ids long")
