@@ -21,8 +21,9 @@ from fundlens.plans.storage import cut_lineage
 
 SLICE_BYTES = 16_000_000
 GROUP = 200_000
-# Word pairs are counted by hash before suffixes are made; the table's size never changes.
-PAIR_BITS = 25
+# Runs of two and three words are counted by hash before suffixes are made.
+LONGEST_RUN = 3
+SLOT_BITS = 25
 PART_BITS = 15
 # ASCII letters in lower case; whatever ends a piece of text becomes a full stop.
 PLAIN = bytes(
@@ -56,33 +57,52 @@ class Words:
             ["lang", "word", "n"],
         )
 
-    def pair_slots(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where two words follow each other, and the slot of each such pair."""
+    def runs(self, frequent: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Where runs of two words, three words and so on may be frequent.
+
+        ``frequent`` has a table of slots for each length from 2 on. Returns the positions
+        that pass each of them, then those of runs one word longer, with their slots.
+        """
+        hashes = text_hashes(self.distinct)[self.codes]
         at = np.flatnonzero(self.word[:-1] & self.word[1:])
-        hashes = text_hashes(self.distinct)
-        of_lang = text_hashes(self.langs)[self.lang[at]]
-        mixed = hashes[self.codes[at]] * np.uint64(0x9E3779B97F4A7C15) + hashes[self.codes[at + 1]]
-        mixed = (mixed ^ mixed >> np.uint64(29) ^ of_lang) * np.uint64(0xD6E8FEB86659FD93)
-        return at, (mixed >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-
-    def suffixes(self, frequent: np.ndarray, depth: int) -> pa.RecordBatch:
-        """``lang``, up to ``depth`` ``words`` and ``n``, wherever a frequent pair starts."""
-        at, slots = self.pair_slots()
-        at = at[frequent[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1]
-        goes_on = np.zeros(len(self.codes) + depth, bool)
-        goes_on[at] = True
-        columns, inside = [self.codes[at]], np.ones(len(at), bool)
+        mixed = text_hashes(self.langs)[self.lang[at]] ^ hashes[at]
+        passed = []
+        for length in range(2, 99):
+            mixed = (mixed * np.uint64(0x9E3779B97F4A7C15) + hashes[at + length - 1])
+            mixed ^= mixed >> np.uint64(29)
+            slots = (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+            if len(passed) == len(frequent):
+                return passed, at, slots
+            on = frequent[len(passed)][slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1
+            at, mixed = at[on], mixed[on]
+            passed.append(at)
+            # A longer run can only be frequent if the one from its second word on is, too.
+            both = np.isin(at + 1, at, assume_unique=True)
+            at, mixed = at[both], mixed[both]
+
+    def suffixes(self, frequent: list[np.ndarray], depth: int) -> pa.RecordBatch:
+        """``lang``, up to ``depth`` ``words`` and ``n``, wherever a frequent pair starts.
+
+        A suffix ends before a word that no frequent phrase holds after those before it.
+        """
+        passed, _, _ = self.runs(frequent)
+        starts = np.zeros((len(passed), len(self.codes) + depth), bool)
+        for own, at in zip(starts, passed):
+            own[at] = True
+        at = passed[0]
         codes = np.append(self.codes, np.zeros(depth, np.int64))
-        for k in range(1, depth):
-            inside = inside & goes_on[at + k - 1]
+        columns, inside = [codes[at], codes[at + 1]], np.ones(len(at), bool)
+        for k in range(2, depth):
+            known = min(k + 1, len(passed) + 1)
+            inside = inside & starts[known - 2][at + k + 1 - known]
             columns.append(np.where(inside, codes[at + k], -1))
         rows = np.column_stack([self.lang[at], *columns]).astype(np.int32)
         order = np.lexsort(rows.T[::-1])
         rows = rows[order]
         new = np.ones(len(rows), bool)
         new[1:] = (rows[1:] != rows[:-1]).any(axis=1)
-        starts = np.flatnonzero(new)
-        rows, n = rows[starts], np.diff(np.append(starts, len(order)))
+        first = np.flatnonzero(new)
+        rows, n = rows[first], np.diff(np.append(first, len(order)))
         parts = [self.distinct.take(pa.array(c, mask=c < 0)) for c in rows[:, 1:].T]
         words = pc.binary_join_element_wise(*parts, " ", null_handling="skip")
         langs = self.langs.take(pa.array(rows[:, 0]))
@@ -117,15 +137,16 @@ def each_slice(docs: DataFrame, body, returns: str) -> DataFrame:
     return docs.mapInArrow(run, returns)
 
 
-def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
-    """One bit per slot: whether its word pairs occur ``least`` times or more together.
+def frequent_runs(docs: DataFrame, least: int, shorter: list[np.ndarray]) -> np.ndarray:
+    """One bit per slot: whether its runs of words occur ``least`` times or more together.
 
-    Every frequent pair has its bit set; a few others share a slot with one, which costs
-    work but changes no count. The table has 4 MB, however large the input.
+    Runs are one word longer than those of the last table in ``shorter``. Every frequent
+    run has its bit set; a few others share a slot with one, which costs work but changes
+    no count. The table has 4 MB, however large the input.
     """
 
     def count(words: Words) -> pa.RecordBatch:
-        slots, n = np.unique(words.pair_slots()[1], return_counts=True)
+        slots, n = np.unique(words.runs(shorter)[2], return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(n)], ["slot", "n"])
 
     def bits(table: pa.Table) -> pa.Table:
@@ -138,7 +159,7 @@ def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
     full = each_slice(docs, count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
     full = full.where(F.col("n") >= least)
     parts = full.groupBy(F.shiftright("slot", PART_BITS)).applyInArrow(bits, "part int, bits binary")
-    table = np.zeros((1 << (PAIR_BITS - PART_BITS), 1 << (PART_BITS - 3)), np.uint8)
+    table = np.zeros((1 << (SLOT_BITS - PART_BITS), 1 << (PART_BITS - 3)), np.uint8)
     for part, packed in parts.collect():
         table[part] = np.frombuffer(packed, np.uint8)
     return table.reshape(-1)
@@ -149,13 +170,13 @@ def first_words(depth: int) -> Column:
 
 
 def vertical_groups(suffixes: DataFrame, depth: int, most: int) -> DataFrame:
-    """Add ``prefix``, the first words by which a suffix is put in a group of bounded size.
+    """Add ``prefix``, the first ``level`` words, by which a suffix is put in a bounded group.
 
     Prefixes with more than ``most`` different suffixes are made one word longer, until
     they have fewer or are whole phrases, of which each occurs once.
     """
-    todo, done = suffixes.withColumn("prefix", first_words(1)), None
-    for length in range(2, depth + 1):
+    todo, done = suffixes.withColumns({"prefix": first_words(1), "level": F.lit(1)}), None
+    for level in range(2, depth + 1):
         sizes = todo.groupBy("lang", "prefix").count().where(F.col("count") > most)
         large = cut_lineage(sizes.select("lang", "prefix"))
         if large.isEmpty():
@@ -163,60 +184,71 @@ def vertical_groups(suffixes: DataFrame, depth: int, most: int) -> DataFrame:
         small = todo.join(large, ["lang", "prefix"], "left_anti").select(todo.columns)
         done = small if done is None else done.union(small)
         todo = todo.join(large, ["lang", "prefix"], "left_semi").select(todo.columns)
-        todo = todo.withColumn("prefix", first_words(length))
+        todo = todo.withColumns({"prefix": first_words(level), "level": F.lit(level)})
     return todo if done is None else done.union(todo)
 
 
-def subtree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every phrase of two or more words in sorted suffixes, with the count below its node.
+def subtrees(least: int):
+    """A function from sorted suffixes to the phrases of two or more words in their tree.
 
     Open nodes lead to the latest suffix; one is counted when the next suffix leaves it.
+    Nodes within a prefix are complete and only returned if they reach ``least``. Those
+    above it have a part of their count in each group.
     """
-    names = ["lang", "phrase", "n"]
-    lang, path, totals = None, [], []
-
-    def leave(depth: int) -> Iterator[tuple]:
-        while len(path) > depth:
-            if len(path) > 1:
-                yield lang, " ".join(path), totals[-1]
-            path.pop()
-            below = totals.pop()
-            if totals:
-                totals[-1] += below
-
-    def out(rows: list[tuple]) -> pa.RecordBatch:
-        columns = zip(*rows) if rows else ([], [], [])
-        kinds = (pa.string(), pa.string(), pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
-
-    for batch in batches:
-        rows: list[tuple] = []
-        for own, text, n in zip(*(c.to_pylist() for c in batch.columns)):
-            words = text.split(" ")
-            shared = 0
-            if own == lang:
-                while shared < min(len(path), len(words)) and path[shared] == words[shared]:
-                    shared += 1
-            rows += leave(shared)
-            lang = own
-            path += words[shared:]
-            totals += [0] * (len(words) - shared)
-            totals[-1] += n
-        yield out(rows)
-    yield out(list(leave(0)))
+    names, kinds = ["lang", "phrase", "n"], (pa.string(), pa.string(), pa.int64())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lang, level = None, 0
+        path: list[str] = []
+        totals: list[int] = []
+
+        def leave(depth: int) -> Iterator[tuple]:
+            while len(path) > depth:
+                if len(path) > 1 and (len(path) < level or totals[-1] >= least):
+                    yield lang, " ".join(path), totals[-1]
+                path.pop()
+                below = totals.pop()
+                if totals:
+                    totals[-1] += below
+
+        def out(rows: list[tuple]) -> pa.RecordBatch:
+            columns = zip(*rows) if rows else ([], [], [])
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+        for batch in batches:
+            rows: list[tuple] = []
+            for own, text, n, depth in zip(*(c.to_pylist() for c in batch.columns)):
+                words = text.split(" ")
+                shared = 0
+                if own == lang:
+                    while shared < min(len(path), len(words)) and path[shared] == words[shared]:
+                        shared += 1
+                rows += leave(shared)
+                lang, level = own, depth
+                path += words[shared:]
+                totals += [0] * (len(words) - shared)
+                totals[-1] += n
+            yield out(rows)
+        yield out(list(leave(0)))
+
+    return run
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int, most: int = GROUP) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` of all phrases of two or more words found often enough."""
-    frequent = frequent_pairs(docs, least)
+    frequent: list[np.ndarray] = []
+    for _ in range(2, min(longest, LONGEST_RUN) + 1):
+        frequent.append(frequent_runs(docs, least, frequent))
     leaves = each_slice(
         docs, lambda words: words.suffixes(frequent, longest), "lang string, words string, n long"
     )
     leaves = cut_lineage(leaves.groupBy("lang", "words").agg(F.sum("n").alias("n")))
     dealt = vertical_groups(leaves, longest, most).repartition("lang", "prefix")
-    ordered = dealt.sortWithinPartitions("lang", "words").select("lang", "words", "n")
-    nodes = ordered.mapInArrow(subtree, "lang string, phrase string, n long")
-    # The nodes above a prefix that was made longer have a part of their count in each group.
+    # Sorted word by word, so that all suffixes under a node follow each other.
+    ordered = dealt.sortWithinPartitions("lang", F.split("words", " "))
+    nodes = ordered.select("lang", "words", "n", "level").mapInArrow(
+        subtrees(least), "lang string, phrase string, n long"
+    )
     return nodes.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
