@@ -6,11 +6,14 @@ import json
 from functools import cached_property, lru_cache
 
 import numpy as np
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
 # How byte-level BPE splits a text before merging; the public pattern of such vocabularies.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG = 100_000
+LONG_BLANKS = regex.compile(r"\p{White_Space}{%d,}+" % LONG)
 
 
 def read_vocabulary(path: str) -> str:
@@ -64,11 +67,30 @@ class Vocabulary:
         return Tokenizer.from_str(self.source)
 
     def encode(self, text: str) -> np.ndarray:
-        """Ids of one text; added tokens inside it count as such."""
+        """Ids of one text; added tokens inside it count as such.
+
+        Very long runs of blanks, which the pattern can't match, are merged by themselves:
+        all of a run before the end or an added token is one piece, else all but its last blank.
+        """
+        parts, start = [], 0
+        for run in LONG_BLANKS.finditer(text) if len(text) >= LONG else ():
+            end = run.end()
+            if end < len(text) and not text.startswith(tuple(self.added), end):
+                end -= 1
+            parts += [self.plain(text[start : run.start()]), self.merged(text[run.start() : end])]
+            start = end
+        return np.concatenate([*parts, self.plain(text[start:])]) if parts else self.plain(text)
+
+    def plain(self, text: str) -> np.ndarray:
         return np.asarray(
             self.encoding.encode(text, allowed_special="all", disallowed_special=()), np.uint32
         )
 
+    def merged(self, piece: str) -> np.ndarray:
+        """Ids of one piece of the vocabulary's pattern."""
+        name = piece.encode("utf-8").decode("latin-1").translate(dict(enumerate(byte_letters())))
+        return np.array([t.id for t in self.tokenizer.model.tokenize(name)], np.uint32)
+
 
 @lru_cache(maxsize=2)
 def load(source: str) -> Vocabulary:

@@ -61,6 +61,11 @@ class Node:
     attrs: dict = field(default_factory=dict)
 
 
+def number(value: str | None, otherwise: int) -> int:
+    """An attribute that should be a whole number."""
+    return int(value) if value and re.fullmatch(r"-?\d{1,9}", value, re.A) else otherwise
+
+
 class TreeBuilder(HTMLParser):
     """Elements and texts of a page, with implied end tags."""
 
@@ -68,6 +73,8 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
         self.open = [self.root]
+        # A hidden element beyond the greatest depth, and how many of its kind are open.
+        self.skipped, self.n_skipped = "", 0
 
     def close_up_to(self, tags: set[str], within: set[str]) -> None:
         for k in range(len(self.open) - 1, 0, -1):
@@ -78,6 +85,9 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.skipped:
+            self.n_skipped += tag == self.skipped
+            return
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
             self.open.pop()
         if tag in BLOCKS:
@@ -89,21 +99,28 @@ class TreeBuilder(HTMLParser):
         shown = shown and not INVISIBLE.search(values.get("style") or "")
         for outer, parts in HIDDEN_INSIDE.items():
             shown = shown and not (tag in parts and any(n.tag == outer for n in self.open))
-        first = values.get("start") or "1"
-        start = int(first) if re.fullmatch(r"-?\d{1,9}", first, re.A) else 1
-        node = Node(tag, shown, start, attrs=values)
+        node = Node(tag, shown, number(values.get("start"), 1), attrs=values)
         self.open[-1].children.append(node)
         # Beyond a fixed depth elements stand beside each other, so no page is too deep to read.
         if tag not in VOID and len(self.open) < MOST_DEEP:
             self.open.append(node)
+        elif tag not in VOID and not shown:
+            self.skipped, self.n_skipped = tag, 1
 
     def handle_endtag(self, tag: str) -> None:
+        if self.skipped:
+            self.n_skipped -= tag == self.skipped
+            if not self.n_skipped:
+                self.skipped = ""
+            return
         if tag == "table":
             self.close_up_to({tag}, set())
         else:
             self.close_up_to({tag}, {"table"} if tag in TABLE_PARTS else {"td", "th", "table"})
 
     def handle_data(self, data: str) -> None:
+        if self.skipped:
+            return
         if self.open[-1].tag == "head" and data.strip():
             self.open.pop()
         self.open[-1].children.append(data)
@@ -159,12 +176,15 @@ def shown_options(select: Node) -> list[Node]:
 
 def render(node: Node, out: Writer, exact: bool = False) -> None:
     """Write what an element shows."""
-    number = node.start
+    item = node.start
     for child in node.children:
         if isinstance(child, str):
-            out.write(child, exact)
+            if node.tag != "details" or "open" in node.attrs:
+                out.write(child, exact)
         elif not child.shown:
             continue
+        elif node.tag == "details" and "open" not in node.attrs and child.tag != "summary":
+            continue
         elif child.tag == "br":
             out.breaks += 1
         elif child.tag == "select":
@@ -191,8 +211,9 @@ def render(node: Node, out: Writer, exact: bool = False) -> None:
             if child.tag == "li":
                 inner = Writer()
                 render(child, inner, exact)
-                mark = f"{number}. " if node.tag == "ol" else "- "
-                number += 1
+                item = number(child.attrs.get("value"), item)
+                mark = f"{item}. " if node.tag == "ol" else "- "
+                item += 1
                 out.write(mark + inner.text().replace("\n", "\n" + " " * len(mark)), exact=True)
             else:
                 render(child, out, exact or child.tag == "pre")
@@ -215,6 +236,8 @@ def rows_of(node: Node) -> list[Node]:
 def table_lines(table: Node) -> list[str]:
     """Lines of a table, every column as wide as its widest cell."""
     grid = []
+    # How many more rows a cell above reaches down into, by column.
+    taken: dict[int, int] = {}
     for row in rows_of(table):
         cells = []
         for child in row.children:
@@ -223,7 +246,16 @@ def table_lines(table: Node) -> list[str]:
             inner = Writer()
             whole = isinstance(child, str) or child.tag in {"select", "svg"}
             render(Node("td", children=[child]) if whole else child, inner)
-            cells.append(" ".join(inner.text().split()))
+            while taken.get(len(cells), 0):
+                taken[len(cells)] -= 1
+                cells.append("")
+            attrs = {} if isinstance(child, str) else child.attrs
+            across = min(max(number(attrs.get("colspan"), 1), 1), 1_000)
+            for k in range(across):
+                taken[len(cells) + k] = max(number(attrs.get("rowspan"), 1), 1) - 1
+            cells += [" ".join(inner.text().split()), *[""] * (across - 1)]
+        for column in [c for c in taken if c >= len(cells)]:
+            taken[column] = max(0, taken[column] - 1)
         if any(cells):
             grid.append(cells)
     widths = [

@@ -49,7 +49,7 @@ class Model:
 def words_of(text: str | None) -> list[str]:
     """Runs of letters in lower case; no letter, no words."""
     words = WORD.findall(text.lower()) if text else []
-    return words if any(map(str.isalpha, words)) else []
+    return words if any(any(map(str.isalpha, w)) for w in words) else []
 
 
 def posteriors(potentials: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:

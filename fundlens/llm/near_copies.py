@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.llm.components import components
+from fundlens.llm.samples import in_share
 from fundlens.llm.texts import text_function
 from fundlens.plans.storage import cut_lineage
 
 SEED = 42
-SAMPLE = 30_000
+LEAST_SAMPLE = 30_000
+MOST_SAMPLE = 2_000_000
 SHARD = 20_000
 LEAF = 400
 BLOCK = 1 << 16
@@ -174,8 +176,9 @@ def link(prints: DataFrame, reach: int) -> DataFrame:
     per fingerprint, however many copies stand close together.
     """
     n = prints.count()
-    share = min(1.0, SAMPLE / max(n, 1))
-    sample = prints.where(F.pmod(F.xxhash64("print"), F.lit(1_000_000)) < int(1_000_000 * share))
+    # The sample grows with the table up to a fixed size, so that shards stay small.
+    share = min(1.0, min(max(LEAST_SAMPLE, n // 1_000), MOST_SAMPLE) / max(n, 1))
+    sample = prints.where(in_share(F.col("print"), share))
     points = np.sort(
         sample.toArrow().column("print").to_numpy().astype(np.int64).view(np.uint64)
     )
@@ -203,6 +206,17 @@ def link(prints: DataFrame, reach: int) -> DataFrame:
     return dealt.groupBy("shard").applyInArrow(search, "a long, b long")
 
 
+def named_copies(known: DataFrame, reach: int) -> DataFrame:
+    """``print`` and its ``component_id``, the smallest ``doc_id`` that its links lead to."""
+    groups = known.groupBy("print").agg(F.min("doc_id").alias("least"))
+    linked = components(link(groups.select("print"), reach))
+    rooted = groups.join(linked, groups["print"] == linked["node"], "left").select(
+        "print", "least", F.coalesce("root", "print").alias("root")
+    )
+    named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    return rooted.join(named, "root").select("print", "root", "component_id")
+
+
 def near_copies(
     docs: DataFrame, text: str = "text", size: int = 3, reach: int = 2
 ) -> DataFrame:
@@ -214,21 +228,37 @@ def near_copies(
     ``doc_id`` are linked but never name a component, unless none in it has one.
     """
     known = cut_lineage(docs.select("doc_id", fingerprints(F.col(text), size).alias("print")))
-    groups = known.groupBy("print").agg(F.min("doc_id").alias("least"))
-    linked = components(link(groups.select("print"), reach))
-    rooted = groups.join(linked, groups["print"] == linked["node"], "left").select(
-        "print", "least", F.coalesce("root", "print").alias("root")
-    )
-    named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    of_print = rooted.join(named, "root").select("print", "component_id")
-    return known.join(of_print, "print").select("doc_id", "print", "component_id")
+    return known.join(named_copies(known, reach), "print").select("doc_id", "print", "component_id")
 
 
 def keep_first(docs: DataFrame, text: str = "text", size: int = 3, reach: int = 2) -> DataFrame:
-    """The documents without those that repeat one with a smaller ``doc_id``.
+    """One row of each group of near copies, that with the smallest ``doc_id``.
 
-    Rows with equal ``doc_id`` count as one document and stay or go together.
+    Rows are told apart by ``doc_id`` and text: of different texts under one ``doc_id``
+    each is judged by itself, and of repeated rows one stays. Rows without a ``doc_id``
+    stay only where no other row of their group has one.
     """
-    found = near_copies(docs, text, size, reach)
-    copies = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    mark = F.xxhash64(text)
+    known = cut_lineage(
+        docs.select("doc_id", mark.alias("mark"), fingerprints(F.col(text), size).alias("print"))
+    )
+    rows = known.groupBy("doc_id", "mark", "print").agg(F.count(F.lit(1)).alias("n"))
+    rows = rows.join(named_copies(known, reach), "print")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "mark")
+    first = rows.groupBy("root").agg(F.min(F.struct(place.alias("row"), "n")).alias("first"))
+    first = cut_lineage(
+        first.select(
+            F.col("first.row.doc_id").alias("_doc_id"), F.col("first.row.mark").alias("_mark"),
+            (F.col("first.n") > 1).alias("_repeated"),
+        )
+    )
+
+    def those(some: DataFrame) -> DataFrame:
+        same = docs["doc_id"].eqNullSafe(some["_doc_id"]) & (mark == some["_mark"])
+        return docs.join(some, same, "left_semi")
+
+    kept = those(first.where("not _repeated"))
+    repeated = first.where("_repeated")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(those(repeated).dropDuplicates(["doc_id", text]))

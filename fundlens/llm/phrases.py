@@ -77,7 +77,9 @@ class Words:
             at, mixed = at[on], mixed[on]
             passed.append(at)
             # A longer run can only be frequent if the one from its second word on is, too.
-            both = np.isin(at + 1, at, assume_unique=True)
+            known = np.zeros(len(self.codes) + 1, bool)
+            known[at] = True
+            both = known[at + 1]
             at, mixed = at[both], mixed[both]
 
     def suffixes(self, frequent: list[np.ndarray], depth: int) -> pa.RecordBatch:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+STOP_LANGUAGES = ("en", "de", "fr", "es")
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
     "a and are be by for from in is it of on or that the this to was with "
@@ -113,8 +114,13 @@ def measures(text: Column) -> Column:
     return bound(F.regexp_extract_all(text, F.lit(r"[^ \t-\r]+"), F.lit(0)), of)
 
 
-def verdict(counts: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """A struct of ``base_failed`` and ``kept`` from the counts of ``measures``."""
+def verdict(
+    counts: Column, rules: tuple[Rule, ...] = RULES, lang: Column | None = None
+) -> Column:
+    """A struct of ``base_failed`` and ``kept`` from the counts of ``measures``.
+
+    The share of stop words is only judged in languages whose stop words are known.
+    """
     words = F.greatest(counts["n_words"], F.lit(1))
     values = {
         "mean_word_length": counts["word_chars"] / words,
@@ -127,26 +133,34 @@ def verdict(counts: Column, rules: tuple[Rule, ...] = RULES) -> Column:
         100 * counts["n_repeat_words"] > 20 * counts["n_words"]
     )
     kept = ~failed
+    listed = F.lit(True) if lang is None else F.coalesce(lang.isin(*STOP_LANGUAGES), F.lit(False))
+    values["stop_word_share"] = F.when(listed, values["stop_word_share"])
     for rule in rules:
         if rule.least != float("-inf"):
-            kept = kept & (values[rule.measure] >= rule.least)
+            kept = kept & F.coalesce(values[rule.measure] >= rule.least, F.lit(True))
         if rule.most != float("inf"):
-            kept = kept & (values[rule.measure] <= rule.most)
+            kept = kept & F.coalesce(values[rule.measure] <= rule.most, F.lit(True))
     return F.struct(failed.alias("base_failed"), kept.alias("kept"))
 
 
+def lang_of(docs: DataFrame) -> Column:
+    """The language that documents are marked with, null if there is no such column."""
+    return F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+
+
 def judge(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """One row per document: ``doc_id``, its counts and the verdict.
 
     Null and empty texts have no words and fail. Repeated rows are judged alike;
     other columns are ignored, whatever their names.
     """
-    counted = docs.select("doc_id", measures(F.col(text)).alias("counts"))
-    return counted.select("doc_id", "counts.*", verdict(F.col("counts"), rules).alias("v")).select(
-        "*", "v.*"
-    ).drop("v")
+    counted = docs.select(
+        "doc_id", measures(F.col(text)).alias("counts"), lang_of(docs).alias("lang")
+    )
+    judged = verdict(F.col("counts"), rules, F.col("lang"))
+    return counted.select("doc_id", "counts.*", judged.alias("v")).select("*", "v.*").drop("v")
 
 
 def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that pass every rule, with their columns as they were."""
-    return docs.where(verdict(measures(F.col(text)), rules)["kept"])
+    return docs.where(verdict(measures(F.col(text)), rules, lang_of(docs))["kept"])

@@ -15,6 +15,16 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
+def in_share(value: Column, share: float) -> Column:
+    """Whether a value is among a share of all values, chosen by its 64-bit hash.
+
+    The whole hash is compared, so the smallest shares of the largest tables work too.
+    """
+    if share >= 1:
+        return F.lit(True)
+    return F.xxhash64(value) < F.lit(int(share * 2**64) - 2**63)
+
+
 def labelled_sample(rows: DataFrame, label: str, per_label: int) -> pd.DataFrame:
     """About ``per_label`` texts of each label, chosen by a hash of ``doc_id``.
 
@@ -26,9 +36,7 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int) -> pd.DataFrame
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
     chosen = F.lit(False)
     for value, n in counts.items():
-        share = int(1_000_000 * min(1.0, per_label / n))
-        spot = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-        chosen = chosen | ((F.col(label) == F.lit(value)) & (spot < share))
+        chosen = chosen | ((F.col(label) == F.lit(value)) & in_share(F.col("doc_id"), per_label / n))
     sample = rows.where(chosen).select("doc_id", "text", label).toPandas()
     sample["stands_for"] = sample[label].map(counts) / sample.groupby(label)[label].transform("size")
     return sample.sort_values("doc_id", kind="stable").reset_index(drop=True)

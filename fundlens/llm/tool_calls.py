@@ -7,6 +7,7 @@ in which each stands after what it follows from, and checked against their tool'
 from __future__ import annotations
 
 import json
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fundlens.plans.storage import cut_lineage
 
+HALF = re.compile("[\ud800-\udfff]")
 KINDS = {
     "string": lambda v: isinstance(v, str),
     "integer": lambda v: isinstance(v, int) and not isinstance(v, bool),
@@ -50,6 +52,16 @@ def faults(value: object, schema: dict, where: str = "$") -> list[str]:
     return found
 
 
+def written(found: list[str]) -> list[str]:
+    """Faults as text that can be stored, whatever keys the arguments have."""
+    return [HALF.sub("\ufffd", x) for x in found]
+
+
+def refuse(name: str) -> None:
+    """Infinity and not-a-number are no JSON."""
+    raise ValueError(name)
+
+
 def check_arguments(tool: Column, arguments: Column, schemas: dict[str, dict]) -> Column:
     """A struct of the arguments as canonical JSON and what is wrong with them.
 
@@ -61,8 +73,10 @@ def check_arguments(tool: Column, arguments: Column, schemas: dict[str, dict]) -
         texts, wrong = [], []
         for name, raw in zip(names.to_pylist(), values.to_pylist()):
             try:
-                value = json.loads(raw) if raw is not None else None
+                value = json.loads(raw, parse_constant=refuse) if raw is not None else None
                 text = json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
+                # Half of a surrogate pair is no character and stays written as its escape.
+                text = HALF.sub(lambda m: f"\\u{ord(m[0]):04x}", text)
             except (ValueError, RecursionError):
                 value, text = None, None
             if raw is None or text is None:
@@ -74,7 +88,7 @@ def check_arguments(tool: Column, arguments: Column, schemas: dict[str, dict]) -
                     faults(value, schemas[name]) if name in schemas else ["$: unknown tool"]
                 )
         return pa.StructArray.from_arrays(
-            [pa.array(texts, pa.string()), pa.array(wrong, pa.list_(pa.string()))],
+            [pa.array(texts, pa.string()), pa.array(map(written, wrong), pa.list_(pa.string()))],
             ["arguments", "faults"],
         )
 
@@ -121,8 +135,9 @@ def link_calls(records: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     ``records`` has ``conv_id``, ``id``, ``kind`` (``call`` or ``result``), ``after`` (the
     id of the call whose result led to this one, or null), ``tool`` and ``body``, the
     arguments as JSON or the result as text. Rows are joined on chat and id. Repeated
-    rows of an id count once, the smallest body first. Results without a call and rows
-    without an id are left out; a call without a result stays, with a null result.
+    rows of an id count once, the smallest body first. Rows without an id are left out. A
+    call without a result stays, with a null result; a result without a call stays, with
+    null in the call's columns and a fault that says so.
     ``depth`` orders calls so that each comes after the one it follows from; it is null
     in a circle. ``faults`` is empty for arguments that fit their schema.
     """
@@ -133,10 +148,17 @@ def link_calls(records: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     results = whole.where("kind = 'result'").groupBy("conv_id", "id").agg(F.min("body").alias("result"))
     order = depths(calls.select("conv_id", "id", "after"))
     linked = (
-        calls.join(results.hint("shuffle_hash"), ["conv_id", "id"], "left")
-        .join(order, ["conv_id", "id"])
+        calls.withColumn("called", F.lit(True))
+        .join(results.hint("shuffle_hash"), ["conv_id", "id"], "full")
+        .join(order, ["conv_id", "id"], "left")
         .withColumn("checked", check_arguments(F.col("tool"), F.col("body"), schemas))
-        .select("conv_id", "id", "depth", "tool", "checked.arguments", "checked.faults", "result")
+        .select(
+            "conv_id", "id", "depth", "tool", "checked.arguments",
+            F.when(F.col("called"), F.col("checked.faults"))
+            .otherwise(F.array(F.lit("$: result without a call")))
+            .alias("faults"),
+            "result",
+        )
     )
     quoted = lambda name: F.expr(f"substring(to_json(array({name})), 2, length(to_json(array({name}))) - 2)")
     line = F.concat(
