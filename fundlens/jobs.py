@@ -91,7 +91,8 @@ def campaign_total_cost(spark: SparkSession, path: str) -> DataFrame:
 
 def run_named_view(spark: SparkSession, path: str, name: str = "fundraised_per_campaign") -> DataFrame:
     """A view by name (Q1 to Q12 or its descriptive name), matched case-insensitively."""
-    return catalog.run_named_view(load_tables(spark, path), name)
+    members = _table(spark, path, "members") if catalog.needs_members(name) else None
+    return catalog.run_named_view(load_tables(spark, path), name, members)
 
 
 # ---------------------------------------------------------------- reports

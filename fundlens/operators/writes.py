@@ -231,7 +231,8 @@ def setup_campaigns(
     ``volunteers`` (campaign_seq, volunteer_id) go through enrol_volunteers
     and ``events`` (seq, campaign_seq, name, location, description,
     event_time) through add_events. Each request has an outcome in
-    ``follow_ups``, also where its campaign was refused.
+    ``follow_ups``; where its campaign was refused or never asked for, the rule is
+    'campaign'.
     """
     camp = coerce_batch(
         batch.select("seq", "name", "cost", "description", "start_date", "end_date"), "campaigns"
@@ -303,24 +304,31 @@ def setup_campaigns(
     new_ids = accepted.select(
         F.col("seq").alias("campaign_seq"), F.col("_campaign_id").alias("campaign_id")
     )
-    # Left joins: a request for a refused campaign gets its outcome too, 'campaign_fk'.
+    # A request for a campaign that was refused gets its outcome here and goes no further.
+    refused = [F.lit(None).cast("bigint").alias("campaign_id"), F.lit(False).alias("accepted"),
+               F.lit("campaign").alias("rule")]
     if volunteers is not None:
         asked = volunteers.select("campaign_seq", "volunteer_id").distinct()
-        asked = asked.join(new_ids, "campaign_seq", "left")
-        more = enrol_volunteers(tables, asked)
+        named = asked.join(new_ids, "campaign_seq")
+        more = enrol_volunteers(tables, named.drop("campaign_seq"))
         tables, added = more.tables, added | more.added
-        judged = more.outcome.withColumnRenamed("volunteer_id", "_v").withColumnRenamed(
-            "campaign_id", "_c"
+        judged = more.outcome.join(new_ids, "campaign_id").select(
+            "campaign_seq", "volunteer_id",
+            F.when(F.col("accepted"), F.col("campaign_id")).alias("campaign_id"), "accepted", "rule",
         )
-        follow_ups["volunteers"] = asked.join(
-            judged,
-            F.col("volunteer_id").eqNullSafe(F.col("_v"))
-            & F.col("campaign_id").eqNullSafe(F.col("_c")),
-        ).select("campaign_seq", "volunteer_id", "campaign_id", "accepted", "rule")
+        lost = asked.join(new_ids, "campaign_seq", "left_anti")
+        follow_ups["volunteers"] = judged.union(lost.select("campaign_seq", "volunteer_id", *refused))
     if events is not None:
-        more = add_events(tables, events.join(new_ids, "campaign_seq", "left").drop("campaign_seq"))
+        named = events.join(new_ids, "campaign_seq")
+        more = add_events(tables, named.drop("campaign_seq"))
         tables, added = more.tables, added | more.added
-        follow_ups["events"] = more.outcome
+        judged = more.outcome.join(named.select("seq", "campaign_seq", "campaign_id"), "seq").select(
+            "seq", "campaign_seq", "event_id",
+            F.when(F.col("accepted"), F.col("campaign_id")).alias("campaign_id"), "accepted", "rule",
+        )
+        lost = events.join(new_ids, "campaign_seq", "left_anti")
+        no_event = F.lit(None).cast("bigint").alias("event_id")
+        follow_ups["events"] = judged.union(lost.select("seq", "campaign_seq", no_event, *refused))
     return WriteResult(tables, outcome, added, follow_ups)
 
 

@@ -61,6 +61,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.isFile(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder, none if it does not exist."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file atomically enough for a commit marker (create, no overwrite)."""
     jvm = spark._jvm
@@ -69,3 +76,12 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out = fs.create(hpath, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+
+
+def publish(spark: SparkSession, draft: str, path: str, text: str) -> None:
+    """Write a small file and move it into place whole; refused if the place is taken."""
+    write_marker(spark, draft, text)
+    source, target = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (draft, path))
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(target) or not fs.rename(source, target):
+        raise FileExistsError(path)

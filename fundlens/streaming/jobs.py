@@ -32,6 +32,7 @@ from fundlens.functions import derived_tier
 from fundlens.operators.reports import balance_of, campaign_outflows
 from fundlens.plans.storage import is_file, path_exists
 from fundlens.schema import LENGTH_LIMITS, SCHEMAS, Tables
+from fundlens.streaming import merged
 
 PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ADAPTIVE_KEY = "spark.sql.adaptive.enabled"
@@ -125,14 +126,16 @@ def _ddl(table: str, extra: str) -> str:
 
 
 def _read_parts(spark: SparkSession, folder: str, part: str, schema: str) -> DataFrame:
-    base = os.path.join(folder, part)
-    if not path_exists(spark, base):
-        return spark.createDataFrame([], schema)
-    return spark.read.option("basePath", base).schema(schema).parquet(base)
+    return merged.read_part(spark, folder, part, schema)
 
 
 # ---------------------------------------------------------------- deposits
 
+DEPOSIT_PARTS = {
+    "funds": _ddl("funds", "batch_id bigint"),
+    "quarantine": _ddl("funds", "rule string, batch_id bigint"),
+}
+
 INFLOW_DELTAS = "campaign_id bigint, inflow decimal(25,2), amounts bigint, batch_id bigint"
 
 
@@ -203,6 +206,23 @@ def current_fund_balance(spark: SparkSession, folder: str) -> DataFrame:
     return balance_of(inflows, outflows)
 
 
+def judged_deposits(batch: DataFrame, t: Tables) -> DataFrame:
+    """Deposits with the first ``rule`` that each breaks, null for none."""
+    no_campaign = missing_ids(batch, "campaign_id", t.campaigns)
+    no_donor = missing_ids(batch, "donor_id", t.donors)
+    return (
+        batch.join(no_campaign.withColumn("_c", F.lit(True)), "campaign_id", "left")
+        .join(no_donor.withColumn("_d", F.lit(True)), "donor_id", "left")
+        .select(
+            *[c for c in batch.columns if c not in ("_c", "_d")],
+            F.when(F.col("_c"), "campaign_fk")
+            .when(F.col("_d"), "donor_fk")
+            .when(F.length("payment_method") > LENGTH_LIMITS[("funds", "payment_method")], "length")
+            .alias("rule"),
+        )
+    )
+
+
 QUARANTINE_SCHEMA = "deposit_id bigint, accepted boolean, rule string, batch_id bigint"
 
 
@@ -221,26 +241,13 @@ def stream_deposit_quarantine(
     limit). One decision per deposit_id; later copies add nothing. Parent
     keys are read per batch, so parents added meanwhile are seen.
     """
-    limit = LENGTH_LIMITS[("funds", "payment_method")]
     deposits = read_stream(spark, location, "funds", max_files_per_trigger).dropDuplicates(
         ["deposit_id"]
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with planned_as_batch(batch):
-            no_campaign = missing_ids(batch, "campaign_id", t.campaigns)
-            no_donor = missing_ids(batch, "donor_id", t.donors)
-            checked = (
-                batch.join(no_campaign.withColumn("_c", F.lit(True)), "campaign_id", "left")
-                .join(no_donor.withColumn("_d", F.lit(True)), "donor_id", "left")
-                .select(
-                    *SCHEMAS["funds"].fieldNames(),
-                    F.when(F.col("_c"), "campaign_fk")
-                    .when(F.col("_d"), "donor_fk")
-                    .when(F.length("payment_method") > limit, "length")
-                    .alias("rule"),
-                )
-            )
+            checked = judged_deposits(batch, t)
             checked.where("rule is null").drop("rule").write.mode("overwrite").parquet(
                 _batch_path(folder, "funds", batch_id)
             )
@@ -251,10 +258,39 @@ def stream_deposit_quarantine(
     return run_to_end(deposits, folder, on_batch, available_now)
 
 
+def deposit_parts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The accepted deposits and those held back, each with its ``batch_id``."""
+    return {name: _read_parts(spark, folder, name, ddl) for name, ddl in DEPOSIT_PARTS.items()}
+
+
+def compact_deposits(
+    spark: SparkSession, folder: str, rows_per_file: int = merged.ROWS_PER_FILE, upto: int | None = None
+) -> DataFrame:
+    """Merge the files of both tables of streamed deposits.
+
+    Returns per table its ``rows``, the ``total`` of their amounts, and how many data files
+    a reader opens before and after. May run while the stream and readers carry on.
+    """
+    found = []
+    for name, ddl in DEPOSIT_PARTS.items():
+        before = len(merged.read_part(spark, folder, name, ddl).inputFiles())
+        merged.merge(spark, folder, name, ddl, "deposit_id", rows_per_file, upto)
+        now = merged.read_part(spark, folder, name, ddl)
+        found.append(
+            now.agg(
+                F.lit(name).alias("table_name"),
+                F.count(F.lit(1)).alias("rows"),
+                F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(25,2)").alias("total"),
+                F.lit(before).cast("long").alias("files_before"),
+                F.lit(len(now.inputFiles())).cast("long").alias("files_after"),
+            )
+        )
+    return found[0].union(found[1])
+
+
 def deposit_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """One row per streamed deposit: accepted, and the rule that rejected it."""
-    funds = _read_parts(spark, folder, "funds", _ddl("funds", "batch_id bigint"))
-    held = _read_parts(spark, folder, "quarantine", _ddl("funds", "rule string, batch_id bigint"))
+    funds, held = deposit_parts(spark, folder).values()
     return funds.select(
         "deposit_id", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("rule")
     ).unionByName(held.select("deposit_id", F.lit(False).alias("accepted"), "rule"))

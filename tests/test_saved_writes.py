@@ -61,8 +61,8 @@ def test_requests_for_refused_campaigns_get_an_outcome(spark):
     )
     done = writes.setup_campaigns(t, batch, "2025-06-15", asked, events)
     found = {(r.campaign_seq, r.rule) for r in done.follow_ups["volunteers"].collect()}
-    assert found == {(1, None), (2, "campaign_fk")}
-    assert [r.rule for r in done.follow_ups["events"].collect()] == ["campaign_fk"]
+    assert found == {(1, None), (2, "campaign")}
+    assert [r.rule for r in done.follow_ups["events"].collect()] == ["campaign"]
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/Los_Angeles"])
