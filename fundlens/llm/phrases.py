@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fundlens.llm.texts import coded_words, slices
 from fundlens.plans.storage import cut_lineage
 
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 GROUP = 200_000
 # Runs of two and three words are counted by hash before suffixes are made.
 LONGEST_RUN = 3

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fundlens.llm.texts import coded_words, slices
 from fundlens.plans.storage import cut_lineage
 
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 GROUP = 1_000
 # ASCII letters in lower case and those from U+00C0 to U+00FF as they are; else a blank.
 LETTERS = bytes(
