@@ -20,6 +20,7 @@ from fundlens.llm.texts import coded_words, slices
 from fundlens.plans.storage import cut_lineage
 
 SLICE_BYTES = 4_000_000
+WAITING_ROWS = 600_000
 GROUP = 200_000
 # Runs of two and three words are counted by hash before suffixes are made.
 LONGEST_RUN = 3
@@ -126,15 +127,33 @@ def text_hashes(values: pa.Array) -> np.ndarray:
 
 
 def each_slice(docs: DataFrame, body, returns: str) -> DataFrame:
-    """Run ``body`` on the words of runs of documents of bounded size."""
+    """Run ``body`` on the words of runs of documents of bounded size.
+
+    It returns counts ``n`` in its last column. Those of equal rows are added up within a
+    task, as far as a bounded number of rows allows, before they leave it.
+    """
+
+    def added(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(parts)
+        *keys, n = table.column_names
+        total = table.group_by(keys).aggregate([(n, "sum")]).rename_columns([*keys, n])
+        return total.combine_chunks().to_batches()[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
         for batch in batches:
             start = 0
             for part in slices(batch.column(1), SLICE_BYTES):
                 if len(part):
-                    yield body(Words(batch.column(0).slice(start, len(part)), part))
+                    found = body(Words(batch.column(0).slice(start, len(part)), part))
+                    waiting += [found] if len(found) else []
                 start += len(part)
+                if sum(map(len, waiting)) > WAITING_ROWS:
+                    waiting = [added(waiting)]
+                    if len(waiting[0]) > WAITING_ROWS // 2:
+                        yield waiting.pop()
+        if waiting:
+            yield added(waiting)
 
     return docs.mapInArrow(run, returns)
 
