@@ -183,7 +183,10 @@ def test_tool_calls_are_linked_and_ordered(spark):
     table = spark.createDataFrame(
         records, "conv_id long, id string, kind string, after string, tool string, body string"
     )
-    found = {r.id: r for r in tool_calls.link_calls(table, {"find": schema}).collect()}
+    rows = tool_calls.link_calls(table, {"find": schema}).collect()
+    (lost,) = [r for r in rows if r.conv_id == 2]
+    assert (lost.id, lost.tool, lost.result, lost.depth) == ("a", None, "lost", None)
+    found = {r.id: r for r in rows if r.conv_id == 1}
     assert {k: r.depth for k, r in found.items()} == {"a": 0, "b": 1, "c": 2, "x": None, "y": None}
     assert found["c"].arguments == '{"a":1,"q":"z"}' and found["c"].faults == []
     assert found["a"].faults == ["$.q: not of type string"] and found["b"].faults == ["$: not JSON"]
