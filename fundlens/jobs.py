@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlens.operators import insights, integrity, people, reports, summaries, views
+from fundlens.operators import insights, integrity, money, people, reports, summaries, views
 from fundlens.plans import audit, bulk_load, catalog
 from fundlens.plans.saved_writes import save_write
 from fundlens.plans.storage import new_folder
@@ -400,6 +400,16 @@ def post_giving_response(spark: SparkSession, path: str, days: int = 7) -> DataF
     return insights.post_giving_response(load_tables(spark, path), updates, posts, days)
 
 
+def unusual_deposits(spark: SparkSession, path: str, factor=20) -> DataFrame:
+    """Deposits far larger than is usual for their campaign, to correct or to thank for."""
+    return money.unusual_deposits(load_tables(spark, path), factor)
+
+
+def overhead_allocation(spark: SparkSession, path: str) -> DataFrame:
+    """What each campaign cost per year with its share of the office and staff expenses."""
+    return money.overhead_allocation(load_tables(spark, path))
+
+
 # ---------------------------------------------------------------- people
 
 

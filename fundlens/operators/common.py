@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.schema import Tables
@@ -57,3 +57,27 @@ def select_names(df: DataFrame, column: str, names=None) -> DataFrame:
 def _as_list(values: Iterable) -> list:
     return [v for v in values if v is not None]
 
+
+def running_total(
+    df: DataFrame, group: str, order: str, value: str, name: str, block: int = 100_000
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the group's rows up to each row.
+
+    ``order`` is a bigint that is unique within a group; a NULL group is a group too. Rows
+    are summed within blocks of ids, and only the blocks' totals are put in line per group,
+    so a group that holds most rows is spread over many tasks.
+    """
+    cut = df.withColumn("_block", F.expr(f"`{order}` div {block}L"))
+    in_block = Window.partitionBy(group, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("_group").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        cut.groupBy(F.col(group).alias("_group"), F.col("_block").alias("_of"))
+        .agg(F.sum(value).alias("_sum"))
+        .select("_group", "_of", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    )
+    same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_block") == F.col("_of"))
+    return (
+        cut.withColumn("_within", F.sum(value).over(in_block))
+        .join(blocks, same)
+        .select(*df.columns, (F.col("_before") + F.col("_within")).alias(name))
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Matrices
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions.columns import matched_text, ts_literal
@@ -80,6 +80,15 @@ GROUP BY r.donor_id, r.kept_id
 """
 
 
+def person_of(source: str, key: str) -> Column:
+    """What tells a record's person apart: name and contact, or its own id if either is blank."""
+    # Matched texts hold no line break, so it separates them, and own ids from them.
+    return F.coalesce(
+        F.concat(matched_text("name"), F.lit("\n"), matched_text("contact_info")),
+        F.concat(F.lit(source), F.col(key).cast("string")),
+    )
+
+
 def constituent_profiles(t: Tables, members: DataFrame) -> DataFrame:
     """One row per person among donors, volunteers and members, with all their ids.
 
@@ -97,11 +106,7 @@ def constituent_profiles(t: Tables, members: DataFrame) -> DataFrame:
     for rank, (rows, source, key, events) in enumerate(parts):
         part = rows.select(
             F.lit(rank).alias("rank"), F.lit(source).alias("source"), F.col(key).alias("id"), "name",
-            # Matched texts hold no line break, so it separates them, and own ids from them.
-            F.coalesce(
-                F.concat(matched_text("name"), F.lit("\n"), matched_text("contact_info")),
-                F.concat(F.lit(source), F.col(key).cast("string")),
-            ).alias("person"),
+            person_of(source, key).alias("person"),
             events.alias("event_ids"),
         )
         records = part if records is None else records.union(part)

@@ -116,7 +116,7 @@ def missing_ids(batch: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     return ids.join(parent.select(column), column, "left_anti")
 
 
-def _batch_path(folder: str, part: str, batch_id: int) -> str:
+def batch_path(folder: str, part: str, batch_id: int) -> str:
     return os.path.join(folder, part, f"batch_id={batch_id}")
 
 
@@ -156,7 +156,7 @@ def stream_campaign_inflows(
             batch.groupBy("campaign_id")
             .agg(F.sum("amount").alias("inflow"), F.count("amount").alias("amounts"))
             .write.mode("overwrite")
-            .parquet(_batch_path(folder, "inflows", batch_id))
+            .parquet(batch_path(folder, "inflows", batch_id))
         )
 
     return run_to_end(deposits, folder, on_batch, available_now)
@@ -170,10 +170,10 @@ def current_campaign_inflows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _outflows(spark: SparkSession, folder: str) -> tuple[str, bool]:
-    """Where the finished outflows are, or the next free name if no write of them finished."""
+def written_once(spark: SparkSession, folder: str, name: str) -> tuple[str, bool]:
+    """Where a finished write of ``name`` is, or the next free place if none finished."""
     for attempt in itertools.count():
-        path = os.path.join(folder, f"outflows-{attempt}")
+        path = os.path.join(folder, f"{name}-{attempt}")
         if path_exists(spark, os.path.join(path, "_SUCCESS")):
             return path, True
         if not path_exists(spark, path):
@@ -193,7 +193,7 @@ def stream_fund_balance(
     Outflows are aggregated once per run and written beside the deltas, so
     each micro-batch only adds its new deposits.
     """
-    outflow_path, finished = _outflows(spark, folder)
+    outflow_path, finished = written_once(spark, folder, "outflows")
     if not finished:
         campaign_outflows(t).filter(F.col("campaign_id").isNotNull()).write.parquet(outflow_path)
     return stream_campaign_inflows(spark, location, folder, max_files_per_trigger, available_now)
@@ -202,7 +202,7 @@ def stream_fund_balance(
 def current_fund_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Balance per campaign id that received a deposit, from the deltas and stored outflows."""
     inflows = current_campaign_inflows(spark, folder).filter(F.col("campaign_id").isNotNull())
-    outflows = spark.read.parquet(_outflows(spark, folder)[0])
+    outflows = spark.read.parquet(written_once(spark, folder, "outflows")[0])
     return balance_of(inflows, outflows)
 
 
@@ -249,10 +249,10 @@ def stream_deposit_quarantine(
         with planned_as_batch(batch):
             checked = judged_deposits(batch, t)
             checked.where("rule is null").drop("rule").write.mode("overwrite").parquet(
-                _batch_path(folder, "funds", batch_id)
+                batch_path(folder, "funds", batch_id)
             )
             checked.where("rule is not null").write.mode("overwrite").parquet(
-                _batch_path(folder, "quarantine", batch_id)
+                batch_path(folder, "quarantine", batch_id)
             )
 
     return run_to_end(deposits, folder, on_batch, available_now)
@@ -325,7 +325,7 @@ def stream_participation_counter(
                 .groupBy("volunteer_id")
                 .agg(F.count(F.lit(1)).alias("delta"))
                 .write.mode("overwrite")
-                .parquet(_batch_path(folder, "counters", batch_id))
+                .parquet(batch_path(folder, "counters", batch_id))
             )
 
     return run_to_end(pairs, folder, on_batch, available_now)
