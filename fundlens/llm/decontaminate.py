@@ -26,6 +26,8 @@ TERM_BITS = 18
 PASSAGE = 64
 WINDOW, STRIDE = 32, 8
 RANK = 512
+# Neighbouring windows that are compared at once, as they share most words.
+TOGETHER = 64
 PIECES_A_SCAN = 2_000
 LETTERS = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint64)
 IN_WORD = np.array([chr(b).isalnum() and b < 128 or b >= 128 for b in range(256)])
@@ -132,12 +134,16 @@ def passage_rows(words: pa.Array, weights: np.ndarray):
 
 @dataclass
 class Space:
-    """A latent space with the pieces it was fitted to, from the number ``first`` on."""
+    """A latent space with the pieces it was fitted to, from the number ``first`` on.
+
+    ``nearness`` is the product of each term's vector in the space with those of the pieces,
+    so that the cosines of a window are sums of its words' rows. Its last row, for words
+    outside the space, is zero.
+    """
 
     first: int
     row_of_term: np.ndarray
-    axes: np.ndarray
-    points: np.ndarray
+    nearness: np.ndarray
 
 
 def latent_spaces(session: SparkSession, words: list[np.ndarray], weights: np.ndarray) -> list[Space]:
@@ -194,7 +200,8 @@ def latent_spaces(session: SparkSession, words: list[np.ndarray], weights: np.nd
         row_of_term[term] = np.arange(len(term))
         own = words[k * rank : (k + 1) * rank]
         points = np.stack([project(w, weights, row_of_term, axes) for w in own])
-        spaces.append(Space(k * rank, row_of_term, axes, points))
+        nearness = np.vstack([axes @ points.T, np.zeros((1, len(points)), np.float32)])
+        spaces.append(Space(k * rank, row_of_term, nearness.astype(np.float32)))
     return spaces
 
 
@@ -283,6 +290,17 @@ def centres(starts: list[int], length: int) -> Iterator[int]:
             first = k + 1
 
 
+def occurrences(windows: np.ndarray) -> np.ndarray:
+    """How often each word of a window stands in it, for one window a row."""
+    words = np.ascontiguousarray(windows.T)
+    times = np.ones(words.shape, np.uint8)
+    for apart in range(1, len(words)):
+        same = words[apart:] == words[:-apart]
+        times[apart:] += same
+        times[:-apart] += same
+    return times.T
+
+
 def search(index: Index, words: np.ndarray, lengths: np.ndarray, cosine: float) -> Iterator[tuple]:
     """Stretches of some texts that come close to a passage: text, item, cosine and both checks.
 
@@ -304,15 +322,19 @@ def search(index: Index, words: np.ndarray, lengths: np.ndarray, cosine: float)
         known_sums = np.concatenate([[0], np.cumsum(np.where(known, mass, 0))])
         # No cosine exceeds the share of a window's weight that lies on the passages' terms.
         heavy = np.flatnonzero(known_sums[end] - known_sums[start] >= cosine**2 * size)
-        for some in np.array_split(heavy, max(1, len(heavy) // 512)):
+        place = np.zeros(len(space.nearness), np.int64)
+        for some in np.array_split(heavy, max(1, len(heavy) // TOGETHER)):
             at = np.minimum(start[some][:, None] + np.arange(WINDOW), len(words) - 1)
-            inside = (at < end[some][:, None]) & known[at]
+            own = np.where((at < end[some][:, None]) & known[at], row[at], -1)
+            place[own] = 1
+            used = np.flatnonzero(place)
+            place[used] = np.arange(len(used))
             # A word that a window repeats counts as the root of its number, as in the passages.
-            own = np.where(inside, row[at], -1)
-            times = (own[:, :, None] == own[:, None, :]).sum(axis=2)
-            value = np.where(inside, index.weights[term[at]] / np.sqrt(times), 0).astype(np.float32)
-            points = np.einsum("nw,nwk->nk", value, space.axes[np.maximum(row[at], 0)])
-            near = points @ space.points.T / np.sqrt(size[some])[:, None]
+            value = np.zeros((len(some), len(used)), np.float32)
+            value[np.arange(len(some))[:, None], place[own]] = index.weights[term[at]] * np.sqrt(occurrences(own))
+            place[used] = 0
+            near = value @ space.nearness[used]
+            near /= np.sqrt(size[some])[:, None]
             for k, piece in zip(*np.nonzero(near >= cosine)):
                 key = int(text[some[k]]), int(index.item_of_piece[space.first + piece])
                 found, at_word = windows.setdefault(key, {}), int(start[some[k]])
