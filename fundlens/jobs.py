@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlens.operators import insights, integrity, money, people, reports, summaries, views
+from fundlens.operators import insights, integrity, money, people, reports, suggestions, summaries, views
 from fundlens.plans import audit, bulk_load, catalog
 from fundlens.plans.saved_writes import save_write
 from fundlens.plans.storage import new_folder
@@ -427,3 +427,8 @@ def constituent_profiles(spark: SparkSession, path: str) -> DataFrame:
 def donor_renewal_scores(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     """How likely each past donor is to give again within a year."""
     return people.donor_renewal_scores(load_tables(spark, path), report_date(spark, as_of))
+
+
+def campaign_suggestions(spark: SparkSession, path: str, as_of=None, k: int = 3) -> DataFrame:
+    """The running campaigns to suggest to each past donor, likeliest first."""
+    return suggestions.campaign_suggestions(load_tables(spark, path), report_date(spark, as_of), k)
