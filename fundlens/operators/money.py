@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.operators.common import deposits, running_total
+from fundlens.plans.storage import cut_lineage
 from fundlens.schema import MONEY, Tables
 
 # A median's rank is off by at most one in this many deposits.
@@ -59,7 +60,8 @@ def overhead_allocation(t: Tables) -> DataFrame:
     shares of all campaigns up to it and of those before it. What no campaign can bear stays
     in a row without one.
     """
-    booked = (
+    # Three sums follow, so the expenses are joined once and their totals kept.
+    booked = cut_lineage(
         t.incurs.select("expense_id", "campaign_id")
         .join(t.expenses.select("expense_id", "amount", F.year("expense_date").alias("year")), "expense_id")
         .groupBy("year", "campaign_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundlens.functions.columns import ts_literal
 from fundlens.operators.common import deposits
 from fundlens.operators.reports import ongoing_campaigns
+from fundlens.plans.storage import cut_lineage
 from fundlens.schema import Tables
 
 # Donors who are taken not to have given again, so that a few chance gifts don't count as a habit.
@@ -26,7 +27,7 @@ def campaign_suggestions(t: Tables, as_of, k: int = 3, months: int = 3) -> DataF
     lately = F.col("deposit_date") >= now - F.make_ym_interval(F.lit(0), F.lit(months))
     past = deposits(t.with_tables(funds=t.funds.filter((F.col("deposit_date") < now) & F.col("donor_id").isNotNull())))
     running = ongoing_campaigns(t, as_of).select("campaign_id").distinct()
-    pairs = (
+    pairs = cut_lineage(
         past.join(running, "campaign_id", "left_semi")
         .groupBy("donor_id", "campaign_id")
         .agg(F.count_if(~lately).alias("before"), F.count_if(lately).alias("lately"))
