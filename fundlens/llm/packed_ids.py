@@ -281,13 +281,12 @@ def write_manifest(spark: SparkSession, folder: str) -> None:
 
     One number per file passes through the driver.
     """
-    count = F.reverse(F.substring("content", -(TRAILER.size + 1) + 16, 8))
-    sizes = packed_files(spark, folder).select(
-        "file", F.conv(F.hex(count), 16, 10).cast("long").alias("n_ids")
-    )
+    count = F.substring("content", -(TRAILER.size + 1) + 16, 8)
+    sizes = packed_files(spark, folder).select("file", count)
     rows, start = [], 0
     number = re.compile(r"part-(\d+)")
-    for file, n_ids in sorted(sizes.collect(), key=lambda x: int(number.match(x[0])[1])):
+    for file, stored in sorted(sizes.collect(), key=lambda x: int(number.match(x[0])[1])):
+        n_ids = int.from_bytes(stored, "little")
         rows.append((file, start, n_ids))
         start += n_ids
     manifest = spark.createDataFrame(rows, "file string, start long, n_ids long")

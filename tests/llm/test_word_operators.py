@@ -163,6 +163,17 @@ def test_packed_files_hold_the_library_s_ids(spark, scratch_dir):
         start += len(want)
 
 
+def test_a_file_s_number_of_ids_may_look_like_text(spark, scratch_dir):
+    # The bytes of this number, lowest first, are the letter "Á" in UTF-8.
+    count = int.from_bytes("Á".encode(), "little")
+    texts = ["a " * (count - 1), "b"]
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    folder = os.path.join(scratch_dir, "ids")
+    packed_ids.write_ids(documents(spark, texts), folder, file, end_id=2, file_bytes=2 * count)
+    found = packed_ids.read_ids(spark, folder).orderBy("doc_id").select("start", "n_tokens").collect()
+    assert found == [(0, count), (count, 2)]
+
+
 def test_any_stretch_of_a_packed_file_can_be_read(spark, scratch_dir):
     writer = packed_ids.PackedWriter(17)
     ids = np.random.default_rng(3).integers(0, 2**17, 200_000).astype(np.uint32)
