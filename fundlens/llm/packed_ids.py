@@ -12,11 +12,12 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,10 +30,14 @@ MAGIC = b"PACKIDS1"
 # Magic, bits per id, ids, documents, blocks, where the index starts.
 TRAILER = struct.Struct("<8sqqqqq")
 # A word in Latin letters, with marks after it: one piece, or two, in the vocabulary's pattern.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-MOST_WORDS = 400_000
+PLAIN = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:-@\[-`{-~]*)$"
+# Recent pieces and other words whose ids a worker keeps.
+MOST_PIECES, MOST_WORDS = 120_000, 20_000
+IDS = pa.large_binary()
 # Text per file, of which ids take about three quarters. A file is read whole by one task.
-FILE_BYTES = 128_000_000
+FILE_BYTES = 64_000_000
+# Text whose words are encoded together.
+SLICE_BYTES = 1_000_000
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -151,7 +156,7 @@ class PackedWriter:
 
 
 class WordEncoder:
-    """Encodes texts word by word, each distinct word once for as long as it is kept.
+    """Encodes texts word by word and keeps the ids of recent words and pieces of words.
 
     For vocabularies whose pieces never hold white space, so that a text's ids are those
     of its words one after another.
@@ -167,48 +172,48 @@ class WordEncoder:
             raise ValueError("this vocabulary does not encode words by themselves")
         self.letters = dict(enumerate(byte_letters()))
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.piece = lru_cache(MOST_PIECES)(self.encode_piece)
+        self.word = lru_cache(MOST_WORDS)(self.encode_word)
 
-    def piece(self, text: str) -> bytes:
+    def encode_piece(self, text: str) -> bytes:
         """Ids of a run of letters or of marks, in lower case."""
-        found = self.pieces.get(text)
-        if found is None:
-            name = text.encode("utf-8").decode("latin-1").translate(self.letters)
-            ids = [t.id for t in self.tokenizer.model.tokenize(name)]
-            found = self.pieces[text] = np.array(ids, "<u4").tobytes()
-        return found
-
-    def word(self, text: str) -> bytes:
-        found = self.words.get(text)
-        if found is None:
-            plain = PLAIN.fullmatch(text)
-            if plain:
-                found = self.piece(plain[1].lower()) + (self.piece(plain[2]) if plain[2] else b"")
-            else:
-                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-                found = np.array(ids, "<u4").tobytes()
-            self.words[text] = found
-        return found
+        if not text.isascii():
+            text = text.encode("utf-8").decode("latin-1").translate(self.letters)
+        return np.array([t.id for t in self.tokenizer.model.tokenize(text)], "<u4").tobytes()
+
+    def encode_word(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
+
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """Ids of each word. Plain words are put together from their letters and marks."""
+        parts = pc.extract_regex(words, PLAIN)
+        letters, marks = pc.utf8_lower(pc.struct_field(parts, 0)), pc.struct_field(parts, 1)
+        known = pc.binary_join_element_wise(
+            encoded(self.piece, letters), encoded(self.piece, marks), pa.scalar(b"", IDS)
+        )
+        other = parts.is_null()
+        return pc.replace_with_mask(known, other, encoded(self.word, words.filter(other)))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and how many each has with its end id."""
-        if len(self.words) + len(self.pieces) > MOST_WORDS:
-            self.words.clear()
-            self.pieces.clear()
         codes, of_text, distinct = coded_words(texts)
-        known = [*map(self.word, distinct.to_pylist()), np.array(end_id, "<u4").tobytes()]
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        starts = np.cumsum(sizes) - sizes
-        flat = np.frombuffer(b"".join(known), "<u4")
+        end = pa.array([np.array(end_id, "<u4").tobytes()], IDS)
+        known = pa.concat_arrays([self.encode_words(distinct), end])
         # The end id is one more word after the last word of each text.
         ends = np.searchsorted(of_text, np.arange(len(texts)), side="right")
-        codes = np.insert(codes, ends, len(known) - 1)
-        size = sizes[codes]
-        after = np.cumsum(size)
-        ids = flat[np.arange(after[-1]) + np.repeat(starts[codes] - after + size, size)]
+        found = known.take(pa.array(np.insert(codes, ends, len(distinct))))
+        _, offsets, ids = found.buffers()
+        after = np.frombuffer(offsets, "<i8", len(found) + 1)[1:] // 4
         last = after[ends + np.arange(len(texts))]
-        return ids, np.diff(last, prepend=0)
+        return np.frombuffer(ids, "<u4", after[-1]), np.diff(last, prepend=0)
+
+
+def encoded(encode: Callable[[str], bytes], texts: pa.Array) -> pa.Array:
+    """Ids of each text, every distinct one encoded once; null stays null."""
+    coded = texts.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    return pa.array([*map(encode, distinct)], IDS).take(coded.indices)
 
 
 @lru_cache(maxsize=1)
@@ -250,7 +255,7 @@ def write_ids(
 
         for batch in batches:
             start = 0
-            for part in slices(batch.column(1)):
+            for part in slices(batch.column(1), SLICE_BYTES):
                 if len(part):
                     ids, lengths = encoder(source).encode(part, end_id)
                     doc_ids = batch.column(0).slice(start, len(part))

@@ -163,6 +163,16 @@ def test_packed_files_hold_the_library_s_ids(spark, scratch_dir):
         start += len(want)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text("abTé ÀßΣ'.,!&<|>`~_1\u0301\u00a0\n"), min_size=1, max_size=5))
+def test_words_put_together_from_pieces_have_the_library_s_ids(texts):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packed_ids.encoder(file.read())
+    ids, lengths = encoder.encode(pa.array(texts), 2)
+    want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+    assert ids.tolist() == sum(want, []) and lengths.tolist() == [*map(len, want)]
+
+
 def test_a_file_s_number_of_ids_may_look_like_text(spark, scratch_dir):
     # The bytes of this number, lowest first, are the letter "Á" in UTF-8.
     count = int.from_bytes("Á".encode(), "little")
