@@ -195,3 +195,16 @@ def test_donor_sketches_merge_to_the_same_estimate(spark):
     )
     exact = len({i % 7 for i in range(1, 60)})
     assert direct == {1: 7, 2: 7} and merged == exact
+
+
+def test_available_volunteers_with_rosters_of_several_blocks(spark):
+    t = make_tables(
+        spark,
+        volunteers=[(i, f"v{i}", None, "Beginner", i) for i in range(40)],
+        participates_in=[(c, v) for v in range(40) for c in (1, 2) if v % (c + 1)] * 2,
+        holds=[(c, e) for e in range(6) for c in (1, 2, 3) if e % 3 < c],
+        scheduled_for=[(v, e) for v in range(40) for e in range(6) if (v + e) % 4 == 0] * 2,
+    )
+    got = reports.available_volunteers(t, block=3)
+    assert got.count() == 70
+    assert spark_rows(got) == sql_rows(duck_over(t), reports.AVAILABLE_VOLUNTEERS_SQL)
