@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from fundlens.schema import Tables
 
+# About as many rows as one task holds in memory at once.
+ROWS_PER_TASK = 500_000
+
 
 def links(df: DataFrame) -> DataFrame:
     """A link table with repeated pairs counted once."""
@@ -25,6 +28,14 @@ def deposits(t: Tables) -> DataFrame:
     return t.funds.dropDuplicates(["deposit_id"])
 
 
+def dealt(df: DataFrame, key: str, rows: int, most: int = ROWS_PER_TASK) -> DataFrame:
+    """Deal ``df`` by ``key`` into so many partitions that each gets about ``most`` of ``rows``.
+
+    What a task holds then stays the same however large the table is.
+    """
+    return df.repartition(max(1, -(-rows // most)), key)
+
+
 def select_ids(df: DataFrame, key: str, ids=None) -> DataFrame:
     """Keep rows whose ``key`` is among ``ids``; ``None`` means every non-NULL id.
 

@@ -65,3 +65,16 @@ def test_without_running_campaigns_or_deposits(spark):
     given = [(1, None, 5, Decimal(1), dt.datetime(2025, 1, 1), None)]
     t = make_tables(spark, campaigns=running, donors=[(5, None, None, None)], funds=given)
     assert list(map(tuple, suggestions.campaign_suggestions(t, AS_OF).collect())) == [(5, 1, 1)]
+
+
+def test_tasks_hold_a_bounded_number_of_donors(spark, monkeypatch):
+    monkeypatch.setattr(suggestions, "DONORS_PER_TASK", 4)
+    start, end = dt.datetime(2025, 1, 1), dt.datetime(2026, 1, 1)
+    funds = [(n, n % 3, n, Decimal(1), start, None) for n in range(40)]
+    t = make_tables(
+        spark, campaigns=[(c, None, None, None, start, end) for c in range(4)],
+        donors=[(n, None, None, None) for n in range(40)], funds=funds,
+    )
+    found = suggestions.campaign_suggestions(t, AS_OF)
+    assert found.rdd.getNumPartitions() == 10
+    assert found.count() == 120
