@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlens.plans.judged import TABLES_AT_ONCE
@@ -23,6 +23,8 @@ from fundlens.plans.storage import folder_names, publish
 from fundlens.sources.parquet import table_path
 
 DELETED, INSERTED, CHANGED = "deleted", "inserted", "changed"
+# Bits for the versions that hold a row.
+OLD, NEW = 1, 2
 
 
 def _version(folder: str, number: int) -> str:
@@ -57,37 +59,35 @@ def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     version are deleted or inserted, paired to a change where both have one such row.
     """
     key = old.columns[0]
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        row = F.struct(*[F.col(c) for c in old.columns])
-        return rows.select(F.col(key).alias("row_key"), row.alias("row"), F.lit(name).alias("side"))
-
-    # One shuffle on key and row: equal rows of both versions meet and drop out at once.
-    single = (
-        side(old, "old").union(side(new, "new"))
-        .groupBy("row_key", "row")
-        .agg(F.min("side").alias("side"), F.max("side").alias("last"))
-        .where("side = last")
+    # All rows of a key meet in one shuffle, as plain columns; the rest is done where they are.
+    both = (
+        old.withColumn("_side", F.lit(OLD))
+        .union(new.withColumn("_side", F.lit(NEW)))
+        .repartition(F.col(key))
     )
-    place = single.groupBy("row_key").agg(
-        F.count_if(F.col("side") == "old").alias("n_old"), F.count_if(F.col("side") == "new").alias("n_new"),
-        F.max(F.when(F.col("side") == "old", F.col("row"))).alias("old"),
-        F.max(F.when(F.col("side") == "new", F.col("row"))).alias("new"),
+    single = (
+        both.groupBy(F.col(key).alias("row_key"), F.struct(*old.columns).alias("row"))
+        .agg(F.bit_or("_side").alias("side"))
+        .where(F.col("side") != (OLD | NEW))
     )
-    pairs = place.where("n_old < 2 and n_new < 2").select(
-        "row_key",
-        F.when(F.col("n_new") == 0, DELETED).when(F.col("n_old") == 0, INSERTED).otherwise(CHANGED)
-        .alias("change"),
-        "old", "new",
+    same_key = Window.partitionBy("row_key")
+
+    def of(side: int) -> Column:
+        return F.when(F.col("side") == side, F.col("row"))
+
+    placed = single.withColumns(
+        {
+            "n_old": F.count(of(OLD)).over(same_key), "n_new": F.count(of(NEW)).over(same_key),
+            "old": F.max(of(OLD)).over(same_key), "new": F.max(of(NEW)).over(same_key),
+        }
     )
-    shared = place.where("n_old > 1 or n_new > 1").select(F.col("row_key").alias("_key"))
-    many = single.join(shared, F.col("row_key").eqNullSafe(F.col("_key")), "left_semi").select(
+    paired = (F.col("n_old") == 1) & (F.col("n_new") == 1)
+    return placed.where(~paired | (F.col("side") == OLD)).select(
         "row_key",
-        F.when(F.col("side") == "old", DELETED).otherwise(INSERTED).alias("change"),
-        F.when(F.col("side") == "old", F.col("row")).alias("old"),
-        F.when(F.col("side") == "new", F.col("row")).alias("new"),
+        F.when(paired, CHANGED).when(F.col("side") == OLD, DELETED).otherwise(INSERTED).alias("change"),
+        F.when(paired, F.col("old")).otherwise(of(OLD)).alias("old"),
+        F.when(paired, F.col("new")).otherwise(of(NEW)).alias("new"),
     )
-    return pairs.union(many)
 
 
 def refresh(

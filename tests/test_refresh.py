@@ -53,6 +53,16 @@ def test_rows_that_share_a_key_are_compared_one_by_one(spark):
     assert found == {(1, "deleted", "a"), (1, "inserted", "c"), (1, "inserted", "d")}
 
 
+def test_rows_are_shuffled_once_to_compare_them(spark):
+    old = spark.createDataFrame([(1, "a", None), (1, "b", None), (None, "x", None)], ROWS)
+    new = spark.createDataFrame([(1, "b", None), (2, "c", [1]), (None, "y", None)], ROWS)
+    found = refresh.row_changes(old, new)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert {(r.row_key, r.change, r.old and r.old.name, r.new and r.new.name) for r in found.collect()} == {
+        (1, "deleted", "a", None), (2, "inserted", None, "c"), (None, "changed", "x", "y"),
+    }
+
+
 def test_a_refresh_that_stopped_midway_changes_nothing(spark, scratch_dir):
     first = {"items": write(spark, scratch_dir, "items", [(1, "a", None)])}
     store = os.path.join(scratch_dir, "store")
