@@ -337,13 +337,17 @@ def setup_campaigns(
 
 def judge_enrolments(t: Tables, batch: DataFrame) -> DataFrame:
     """Distinct (volunteer_id, campaign_id) pairs with the first rule broken in ``_rule``."""
-    pairs = batch.select("volunteer_id", "campaign_id").distinct()
+    return judge_pairs(t, batch.select("volunteer_id", "campaign_id").distinct())
+
+
+def judge_pairs(t: Tables, pairs: DataFrame) -> DataFrame:
+    """Add the first enrolment rule that each row breaks; pairs may have further columns."""
+    columns = pairs.columns
     pairs = _flag_parent(pairs, "volunteer_id", t.volunteers, "volunteer_id", "_v_ok")
     pairs = _flag_parent(pairs, "campaign_id", t.campaigns, "campaign_id", "_c_ok")
     existing = links(t.participates_in).withColumn("_dup", F.lit(True))
     return pairs.join(existing, ["campaign_id", "volunteer_id"], "left").select(
-        "volunteer_id",
-        "campaign_id",
+        *columns,
         _first_rule(
             (~F.col("_v_ok"), "volunteer_fk"),
             (~F.col("_c_ok"), "campaign_fk"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.operators.integrity import apply_participation, union_all
-from fundlens.operators.writes import judge_enrolments
+from fundlens.operators.writes import judge_pairs
 from fundlens.plans.storage import path_exists, write_marker
 from fundlens.schema import Tables
 
@@ -24,8 +24,9 @@ def replay_enrolments(t: Tables, log: DataFrame, folder: str) -> tuple[DataFrame
     before it. Its judged pairs are written under ``folder``, then a commit marker;
     a rerun skips committed batches, so a stop after any batch resumes without
     applying a batch twice. Parents do not change during a replay, so a pair that
-    an earlier batch named is refused now, whether it was accepted then or not. One
-    pass over the log finds these pairs, and no batch reads those before it again.
+    an earlier batch named is refused now, whether it was accepted then or not, and
+    one pass over the log judges all open batches. Parents are looked up once, not
+    once per batch, and no batch reads those before it again.
 
     Returns (final volunteers, per-batch accepted and rejected counts).
     """
@@ -41,20 +42,18 @@ def replay_enrolments(t: Tables, log: DataFrame, folder: str) -> tuple[DataFrame
         pairs = log.groupBy("volunteer_id", "campaign_id").agg(
             F.min("batch").alias("first"), F.collect_set("batch").alias("batches")
         )
+        pairs = pairs.where(F.array_max("batches") >= open_batches[0])
+        accepted = F.col("_rule").isNull() & (F.col("batch") == F.col("first"))
         staged = os.path.join(folder, f"staged-{uuid.uuid4().hex}")
-        pairs.select(
-            "volunteer_id", "campaign_id", "first", F.explode("batches").alias("batch")
-        ).where(F.col("batch") >= open_batches[0]).write.partitionBy("batch").parquet(staged)
+        judge_pairs(t, pairs).withColumn("batch", F.explode("batches")).where(
+            F.col("batch") >= open_batches[0]
+        ).select("volunteer_id", "campaign_id", accepted.alias("accepted"), "batch").write.partitionBy(
+            "batch"
+        ).parquet(staged)
         waiting = spark.read.parquet(staged)
     for b in open_batches:
-        own = waiting.where(F.col("batch") == b)
-        judged = judge_enrolments(t, own.where(F.col("first") == b)).select(
-            "volunteer_id", "campaign_id", F.col("_rule").isNull().alias("accepted")
-        )
-        again = own.where(F.col("first") < b).select(
-            "volunteer_id", "campaign_id", F.lit(False).alias("accepted")
-        )
-        judged.union(again).write.mode("overwrite").parquet(_outcome(folder, b))
+        own = waiting.where(F.col("batch") == b).drop("batch")
+        own.write.mode("overwrite").parquet(_outcome(folder, b))
         write_marker(spark, _marker(folder, b), str(b))
     outcomes = union_all(
         [

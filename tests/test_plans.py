@@ -236,6 +236,19 @@ def test_replay_refuses_a_pair_of_an_earlier_batch(spark, scratch_dir):
     assert [r.num_participated_in for r in final.collect()] == [1]
 
 
+def test_replay_looks_up_parents_once_for_all_batches(spark, scratch_dir, monkeypatch):
+    calls, judge = [], replay.judge_pairs
+    monkeypatch.setattr(replay, "judge_pairs", lambda t, pairs: calls.append(1) or judge(t, pairs))
+    t = make_tables(spark, campaigns=[_campaign(1), _campaign(2)], volunteers=[(1, "v", 0, None, None)])
+    log = spark.createDataFrame(
+        [(1, 1, 0), (2, 1, 1), (1, 1, 1), (3, 1, 2), (2, 9, 3)], "campaign_id long, volunteer_id long, batch long"
+    )
+    final, counts = replay.replay_enrolments(t, log, os.path.join(scratch_dir, "once"))
+    assert {tuple(r) for r in counts.collect()} == {(0, 1, 0), (1, 1, 1), (2, 0, 1), (3, 0, 1)}
+    assert [r.num_participated_in for r in final.collect()] == [2]
+    assert len(calls) == 1
+
+
 def test_micro_batches_are_planned_adaptively(spark, scratch_dir):
     source = os.path.join(scratch_dir, "incoming")
     _drop_file(spark, source, "a", "funds", [_deposit(1, 7), _deposit(2, 8), _deposit(3, None)])
