@@ -30,6 +30,7 @@ from fundlens.plans.judged import (
     judged_counts,
     read_judged,
     row_rule,
+    unsorted_writes,
     write_judged,
 )
 from fundlens.plans.storage import path_exists
@@ -140,7 +141,7 @@ def quarantine_invalid_rows(t: Tables, out: str) -> DataFrame:
         )
         write_judged(judged, name, out)
 
-    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+    with unsorted_writes(spark), ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
         list(pool.map(split, TABLE_NAMES))
     parts = []
     for name, df in t.items():

@@ -24,6 +24,7 @@ from fundlens.plans.judged import (
     kept_tables,
     read_judged,
     row_rule,
+    unsorted_writes,
     write_judged,
 )
 from fundlens.plans.storage import path_exists
@@ -61,7 +62,7 @@ def bulk_load_with_rules(t: Tables, out: str) -> DataFrame:
             shared = read_judged(spark, out, name, SHARED).select(*df.columns)
             write_judged(_one_per_key(shared, key), name, out)
 
-    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+    with unsorted_writes(spark), ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
         list(pool.map(load, parents))
         loaded.update({n: read_judged(spark, out, n, KEPT) for n in parents})
         list(pool.map(load, children))

@@ -9,7 +9,8 @@ are compared; as a rule they are few, so the table itself is read and written on
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from fundlens.sources.parquet import table_path
 KEPT, REFUSED, SHARED = "kept", "refused", "shared"
 # Tables that one job reads and writes at the same time, to keep the cluster busy.
 TABLES_AT_ONCE = 4
+WRITERS_KEY = "spark.sql.maxConcurrentOutputFileWriters"
 NOTES = [
     StructField("table_name", StringType()),
     StructField("rule", StringType()),
@@ -64,6 +66,20 @@ def flag_shared(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return flagged.withColumn("shared", F.coalesce("shared", F.lit(False)))
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks keep one file open per status, so they need not sort their rows by it first.
+
+    Such a sort would hold all rows of a task, texts included, in memory.
+    """
+    before = spark.conf.get(WRITERS_KEY)
+    spark.conf.set(WRITERS_KEY, str(max(int(before), len((KEPT, REFUSED, SHARED)))))
+    try:
+        yield
+    finally:
+        spark.conf.set(WRITERS_KEY, before)
+
+
 def write_judged(rows: DataFrame, name: str, out: str) -> None:
     """Write rows with a ``rule``, null for none, and optional ``copies`` and ``shared``."""
     refused = F.col("rule").isNotNull()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.operators.integrity import over_limit_column, union_all
-from fundlens.plans.judged import TABLES_AT_ONCE, judged_counts, write_judged
+from fundlens.plans.judged import TABLES_AT_ONCE, judged_counts, unsorted_writes, write_judged
 from fundlens.plans.storage import path_exists
 from fundlens.schema import SCHEMAS, TABLE_NAMES, Tables, limits_of
 from fundlens.sources.parquet import read_table, table_path
@@ -60,7 +60,7 @@ def load_raw_tables(spark: SparkSession, path: str, out: str) -> DataFrame:
         rows = read_table(spark, path, name).withColumn("rule", F.when(too_long, "length"))
         write_judged(rows, name, out)
 
-    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+    with unsorted_writes(spark), ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
         list(pool.map(load, TABLE_NAMES))
     counts = union_all(
         [judged_counts(spark, out, n, "rows_loaded", "rows_quarantined") for n in TABLE_NAMES]

@@ -249,6 +249,20 @@ def test_replay_looks_up_parents_once_for_all_batches(spark, scratch_dir, monkey
     assert len(calls) == 1
 
 
+def test_loads_do_not_sort_rows_by_status(spark, scratch_dir, monkeypatch):
+    seen, write = [], bulk_load.write_judged
+
+    def watched(rows, name, out):
+        seen.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        write(rows, name, out)
+
+    monkeypatch.setattr(bulk_load, "write_judged", watched)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    bulk_load.bulk_load_with_rules(make_tables(spark, campaigns=[_campaign(1)]), os.path.join(scratch_dir, "load"))
+    assert set(seen) == {"3"}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
 def test_micro_batches_are_planned_adaptively(spark, scratch_dir):
     source = os.path.join(scratch_dir, "incoming")
     _drop_file(spark, source, "a", "funds", [_deposit(1, 7), _deposit(2, 8), _deposit(3, None)])
