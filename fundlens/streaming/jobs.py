@@ -110,10 +110,15 @@ def missing_ids(batch: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     """The distinct ids in a column that name no row of ``parent``.
 
     Only these, as a rule few or none, are joined to the rows of a micro-batch, never
-    the whole parent table.
+    the whole parent table. Ids compress so well that Spark would send millions of them
+    to every task, so both sides are merged in parts. An outer join keeps the distinct
+    ids as its input, where an anti join may be moved ahead of them to all rows.
     """
     ids = batch.select(column).where(F.col(column).isNotNull()).distinct()
-    return ids.join(parent.select(column), column, "left_anti")
+    known = parent.select(column, F.lit(True).alias("_known")).hint("merge")
+    missing = ids.join(known, column, "left").where("_known is null").select(column)
+    # Dealt anew, so that Spark sees how few they are before it joins them to the rows.
+    return missing.hint("rebalance")
 
 
 def batch_path(folder: str, part: str, batch_id: int) -> str:

@@ -280,3 +280,11 @@ def test_micro_batches_are_planned_adaptively(spark, scratch_dir):
     stream = streams.read_stream(spark, source, "funds").dropDuplicates(["deposit_id"])
     streams.run_to_end(stream, os.path.join(scratch_dir, "state"), on_batch)
     assert seen == [(True, [8]), "false"]
+
+
+def test_parent_ids_are_not_sent_whole_to_every_task(spark):
+    t = make_tables(spark, funds=[_deposit(1, 7), _deposit(2, 8), _deposit(3, 8), _deposit(4, None)])
+    parent = spark.range(8).union(spark.range(8)).withColumnRenamed("id", "campaign_id")
+    missing = streams.missing_ids(t.funds, "campaign_id", parent)
+    assert "Broadcast" not in missing._jdf.queryExecution().executedPlan().toString()
+    assert [r.campaign_id for r in missing.collect()] == [8]
