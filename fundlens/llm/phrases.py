@@ -24,6 +24,7 @@ WAITING_ROWS = 600_000
 GROUP = 200_000
 # Runs of two and three words are counted by hash before suffixes are made.
 LONGEST_RUN = 3
+HASH_BITS = 40
 SLOT_BITS = 25
 PART_BITS = 15
 # ASCII letters in lower case; whatever ends a piece of text becomes a full stop.
@@ -62,7 +63,7 @@ class Words:
         """Where runs of two words, three words and so on may be frequent.
 
         ``frequent`` has a table of slots for each length from 2 on. Returns the positions
-        that pass each of them, then those of runs one word longer, with their slots.
+        that pass each of them, then those of runs one word longer, with their hashes.
         """
         hashes = text_hashes(self.distinct)[self.codes]
         at = np.flatnonzero(self.word[:-1] & self.word[1:])
@@ -71,9 +72,10 @@ class Words:
         for length in range(2, 99):
             mixed = (mixed * np.uint64(0x9E3779B97F4A7C15) + hashes[at + length - 1])
             mixed ^= mixed >> np.uint64(29)
-            slots = (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+            runs = (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
             if len(passed) == len(frequent):
-                return passed, at, slots
+                return passed, at, runs
+            slots = runs >> (HASH_BITS - SLOT_BITS)
             on = frequent[len(passed)][slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1
             at, mixed = at[on], mixed[on]
             passed.append(at)
@@ -159,16 +161,17 @@ def each_slice(docs: DataFrame, body, returns: str) -> DataFrame:
 
 
 def frequent_runs(docs: DataFrame, least: int, shorter: list[np.ndarray]) -> np.ndarray:
-    """One bit per slot: whether its runs of words occur ``least`` times or more together.
+    """One bit per slot: whether one of its runs of words occurs ``least`` times or more.
 
     Runs are one word longer than those of the last table in ``shorter``. Every frequent
     run has its bit set; a few others share a slot with one, which costs work but changes
-    no count. The table has 4 MB, however large the input.
+    no count. The table has 4 MB, however large the input. Runs are counted by a longer hash
+    than their slot: in much text, the rare runs of any slot reach ``least`` together.
     """
 
     def count(words: Words) -> pa.RecordBatch:
-        slots, n = np.unique(words.runs(shorter)[2], return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(n)], ["slot", "n"])
+        runs, n = np.unique(words.runs(shorter)[2], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(runs), pa.array(n)], ["run", "n"])
 
     def bits(table: pa.Table) -> pa.Table:
         slots = table["slot"].to_numpy()
@@ -177,8 +180,9 @@ def frequent_runs(docs: DataFrame, least: int, shorter: list[np.ndarray]) -> np.
         packed = np.packbits(on, bitorder="little").tobytes()
         return pa.table({"part": pa.array([int(slots[0]) >> PART_BITS], pa.int32()), "bits": [packed]})
 
-    full = each_slice(docs, count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    full = each_slice(docs, count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
     full = full.where(F.col("n") >= least)
+    full = full.select(F.shiftright("run", HASH_BITS - SLOT_BITS).alias("slot"))
     parts = full.groupBy(F.shiftright("slot", PART_BITS)).applyInArrow(bits, "part int, bits binary")
     table = np.zeros((1 << (SLOT_BITS - PART_BITS), 1 << (PART_BITS - 3)), np.uint8)
     for part, packed in parts.collect():

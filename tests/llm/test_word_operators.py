@@ -135,6 +135,14 @@ def test_counts_do_not_depend_on_the_size_of_groups(spark):
     assert phrases.collocations(documents(spark, [])).collect() == []
 
 
+def test_rare_runs_do_not_count_as_frequent_together(spark):
+    texts = [". ".join(f"a{k} b{k}" for k in range(i, i + 1_000)) for i in range(0, 50_000, 1_000)]
+    rare = documents(spark, texts).select("lang", "text")
+    assert not phrases.frequent_runs(rare, 2, []).any()
+    more = rare.union(documents(spark, ["a7 b7"]).select("lang", "text"))
+    assert np.unpackbits(phrases.frequent_runs(more, 2, [])).sum() == 1
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.integers(1, 32), st.data())
 def test_packed_ids_come_back(width, data):
